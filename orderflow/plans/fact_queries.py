@@ -194,3 +194,175 @@ def mark_shipped(spark: SparkSession, root: str) -> DataFrame:
     out_root = new_work_dir(spark, "shop_orders")
     v = snapshots.publish(reports.mark_shipped(orders, ships, AS_OF), out_root)
     return spark.read.parquet(snapshots.version_path(out_root, v))
+
+
+# Reference SQL (DuckDB dialect) stating what the fact queries return, used
+# by the tests as an independent check.  Tables are views named as the inputs.
+_AS_OF_SQL = "TIMESTAMP '2025-12-01 00:00:00'"
+_WINDOW_START_SQL = "TIMESTAMP '2025-11-01 00:00:00'"
+_ROUND_SQL = "date_trunc('second', {c} + INTERVAL 500 MILLISECOND)"
+_DAYS_SQL = "CAST(date_diff('day', CAST({a} AS DATE), CAST({b} AS DATE)) AS INTEGER)"
+
+_LEAD_TIMES_TEMPLATE = f"""
+WITH firsts AS (
+  SELECT order_id, min(shipped_at) AS first_shipped_at FROM shipments
+  WHERE shipped_at BETWEEN {_WINDOW_START_SQL} AND {_AS_OF_SQL}
+  GROUP BY order_id),
+o AS (SELECT order_id, {_ROUND_SQL.format(c='ordered_at')} AS ordered_at FROM {{orders}}
+      WHERE ordered_at IS NOT NULL)
+SELECT f.order_id, o.ordered_at, f.first_shipped_at,
+       {_DAYS_SQL.format(a='o.ordered_at', b='f.first_shipped_at')} AS lead_days
+FROM firsts f JOIN o ON f.order_id = o.order_id
+"""
+
+LEAD_TIMES_SQL = _LEAD_TIMES_TEMPLATE.format(orders="shop_orders")
+
+LEAD_TIMES_FIRST_EVER_SQL = f"""
+WITH firsts AS (
+  SELECT order_id, min(shipped_at) AS first_shipped_at FROM shipments
+  WHERE shipped_at <= {_AS_OF_SQL} GROUP BY order_id
+  HAVING max(shipped_at) >= {_WINDOW_START_SQL}),
+o AS (SELECT order_id, {_ROUND_SQL.format(c='ordered_at')} AS ordered_at FROM shop_orders
+      WHERE ordered_at IS NOT NULL)
+SELECT f.order_id, o.ordered_at, f.first_shipped_at,
+       {_DAYS_SQL.format(a='o.ordered_at', b='f.first_shipped_at')} AS lead_days
+FROM firsts f JOIN o ON f.order_id = o.order_id
+"""
+
+SHIPMENTS_IN_WINDOW_SQL = f"""
+SELECT shipment_id, order_id, shipped_at, carrier_code FROM shipments
+WHERE shipped_at BETWEEN {_WINDOW_START_SQL} AND {_AS_OF_SQL}
+"""
+
+FIRST_SHIPMENT_SQL = "SELECT order_id, min(shipped_at) AS first_shipped_at FROM shipments GROUP BY order_id"
+
+NEGATIVE_LEAD_TIMES_SQL = f"SELECT * FROM ({LEAD_TIMES_SQL}) WHERE lead_days < 0"
+
+LEAD_DAYS_HISTOGRAM_SQL = f"SELECT lead_days, count(*) AS orders FROM ({LEAD_TIMES_SQL}) GROUP BY lead_days"
+
+UNSHIPPED_ORDERS_SQL = f"""
+SELECT order_id, ordered_at, status FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shipments s WHERE s.order_id = o.order_id AND s.shipped_at <= {_AS_OF_SQL})
+"""
+
+_SAME_SQL = """f.ordered_at IS NOT DISTINCT FROM s.ordered_at
+      AND f.first_shipped_at IS NOT DISTINCT FROM s.first_shipped_at
+      AND f.lead_days IS NOT DISTINCT FROM s.lead_days"""
+
+FACT_CHANGES_SQL = f"""
+WITH s AS ({LEAD_TIMES_SQL})
+SELECT coalesce(f.order_id, s.order_id) AS order_id,
+  CASE WHEN f.order_id IS NULL THEN 'insert' WHEN s.order_id IS NULL THEN 'retained'
+       WHEN {_SAME_SQL} THEN 'unchanged' ELSE 'update' END AS outcome
+FROM lead_time_fact f FULL OUTER JOIN s ON f.order_id = s.order_id
+"""
+
+_LOAD_TEMPLATE = f"""
+WITH s AS ({{source}})
+SELECT coalesce(f.order_id, s.order_id) AS order_id,
+  CASE WHEN s.order_id IS NULL THEN f.ordered_at ELSE s.ordered_at END AS ordered_at,
+  CASE WHEN s.order_id IS NULL THEN f.first_shipped_at ELSE s.first_shipped_at END AS first_shipped_at,
+  CASE WHEN s.order_id IS NULL THEN f.lead_days ELSE s.lead_days END AS lead_days,
+  CASE WHEN s.order_id IS NULL THEN f.loaded_at
+       WHEN f.order_id IS NOT NULL AND {_SAME_SQL} THEN f.loaded_at
+       ELSE TIMESTAMP '2025-12-01 06:00:00' END AS loaded_at
+FROM lead_time_fact f FULL OUTER JOIN s ON f.order_id = s.order_id
+"""
+
+LEAD_TIME_FACT_LOAD_SQL = _LOAD_TEMPLATE.format(source=LEAD_TIMES_SQL)
+
+LEAD_TIME_FACT_LOAD_FIRST_EVER_SQL = _LOAD_TEMPLATE.format(source=LEAD_TIMES_FIRST_EVER_SQL)
+
+FACT_SNAPSHOT_LISTING_SQL = "SELECT 'Carga 1' AS label, * FROM lead_time_fact ORDER BY order_id"
+
+FACT_LEAD_DAY_MISMATCH_SQL = f"""
+SELECT order_id, lead_days, {_DAYS_SQL.format(a='ordered_at', b='first_shipped_at')} AS expected_days
+FROM lead_time_fact
+WHERE lead_days IS DISTINCT FROM {_DAYS_SQL.format(a='ordered_at', b='first_shipped_at')}
+"""
+
+_CORRECTED_ORDERS_SQL = """
+SELECT o.order_id, o.customer_id,
+  CASE WHEN lo.order_id IS NOT NULL THEN lo.ordered_at ELSE o.ordered_at END AS ordered_at,
+  CASE WHEN ls.order_id IS NOT NULL THEN ls.status ELSE o.status END AS status,
+  o.ordered_at AS old_ordered_at, o.status AS old_status
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, ordered_at FROM (
+    SELECT order_id, ordered_at, row_number() OVER (
+      PARTITION BY order_id ORDER BY corrected_at DESC, correction_id DESC) AS rn
+    FROM order_corrections WHERE ordered_at IS NOT NULL) WHERE rn = 1) lo ON lo.order_id = o.order_id
+LEFT JOIN (SELECT order_id, status FROM (
+    SELECT order_id, status, row_number() OVER (
+      PARTITION BY order_id ORDER BY corrected_at DESC, correction_id DESC) AS rn
+    FROM order_corrections WHERE status IS NOT NULL) WHERE rn = 1) ls ON ls.order_id = o.order_id
+"""
+
+APPLY_ORDER_CORRECTIONS_SQL = f"""
+SELECT order_id, customer_id, ordered_at, status,
+  (ordered_at IS DISTINCT FROM old_ordered_at OR status IS DISTINCT FROM old_status) AS changed
+FROM ({_CORRECTED_ORDERS_SQL})
+"""
+
+CORRECTION_TIES_SQL = """
+SELECT order_id, corrected_at, field, count(DISTINCT v) AS "values" FROM (
+  SELECT order_id, corrected_at, 'ordered_at' AS field, CAST(ordered_at AS VARCHAR) AS v
+  FROM order_corrections WHERE ordered_at IS NOT NULL
+  UNION ALL
+  SELECT order_id, corrected_at, 'status' AS field, status AS v
+  FROM order_corrections WHERE status IS NOT NULL)
+GROUP BY order_id, corrected_at, field HAVING count(DISTINCT v) > 1
+"""
+
+LEAD_TIMES_AFTER_CORRECTIONS_SQL = _LEAD_TIMES_TEMPLATE.format(orders=f"({_CORRECTED_ORDERS_SQL})")
+
+INPUT_QUARANTINE_SQL = """
+WITH r AS (
+  SELECT 'shop_orders' AS t, order_id AS id, 'null_field' AS reason FROM shop_orders
+    WHERE customer_id IS NULL OR ordered_at IS NULL OR status IS NULL
+  UNION ALL SELECT 'shop_orders', order_id, 'too_long' FROM shop_orders WHERE length(status) > 20
+  UNION ALL SELECT 'shop_orders', order_id, 'duplicate_key' FROM shop_orders GROUP BY order_id HAVING count(*) > 1
+  UNION ALL SELECT 'shipments', shipment_id, 'orphan' FROM shipments s
+    WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = s.order_id)
+  UNION ALL SELECT 'shipments', shipment_id, 'too_long' FROM shipments WHERE length(carrier_code) > 20
+  UNION ALL SELECT 'shipments', shipment_id, 'duplicate_key' FROM shipments GROUP BY shipment_id HAVING count(*) > 1)
+SELECT t AS table_name, id AS row_id, list_sort(list_distinct(list(reason))) AS reasons FROM r GROUP BY t, id
+"""
+
+ORDER_NULL_VIOLATIONS_SQL = """
+SELECT order_id, 'customer_id' AS column_name FROM shop_orders WHERE customer_id IS NULL
+UNION ALL SELECT order_id, 'ordered_at' FROM shop_orders WHERE ordered_at IS NULL
+UNION ALL SELECT order_id, 'status' FROM shop_orders WHERE status IS NULL
+"""
+
+WIDTH_VIOLATIONS_SQL = """
+SELECT 'shop_orders' AS table_name, order_id AS row_id, 'status' AS column_name,
+       CAST(length(status) AS INTEGER) AS length FROM shop_orders WHERE length(status) > 20
+UNION ALL
+SELECT 'shipments', shipment_id, 'carrier_code', CAST(length(carrier_code) AS INTEGER)
+FROM shipments WHERE length(carrier_code) > 20
+"""
+
+ORPHAN_SHIPMENTS_SQL = """
+SELECT shipment_id, order_id FROM shipments s
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = s.order_id)
+"""
+
+REPEATED_SHIPMENTS_SQL = """
+SELECT order_id, shipped_at, carrier_code, count(*) AS copies, list_sort(list(shipment_id)) AS shipment_ids
+FROM shipments GROUP BY order_id, shipped_at, carrier_code HAVING count(*) > 1
+"""
+
+SHIPMENT_REPORT_SQL = f"""
+SELECT o.customer_id, o.order_id, o.ordered_at, o.status, s.shipment_id, s.shipped_at, s.carrier_code
+FROM shop_orders o JOIN shipments s ON s.order_id = o.order_id
+WHERE o.ordered_at BETWEEN TIMESTAMP '2025-11-24 00:00:00' AND {_AS_OF_SQL}
+ORDER BY o.customer_id ASC NULLS FIRST, o.ordered_at DESC
+"""
+
+MARK_SHIPPED_SQL = f"""
+WITH f AS (SELECT order_id, min(shipped_at) AS m FROM shipments WHERE shipped_at <= {_AS_OF_SQL} GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.ordered_at,
+  CASE WHEN o.status = 'Pago' AND f.m IS NOT NULL THEN 'Expedido' ELSE o.status END AS status,
+  CASE WHEN o.status = 'Pago' AND f.m IS NOT NULL THEN f.m END AS shipped_at
+FROM shop_orders o LEFT JOIN f ON f.order_id = o.order_id
+"""
