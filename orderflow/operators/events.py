@@ -61,6 +61,19 @@ def insert_if_absent(candidates: DataFrame, stored: DataFrame, keys: list[str] |
     return candidates.join(stored.select(*keys), keys, "left_anti")
 
 
+def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame) -> DataFrame:
+    """Candidates whose id ``fixed`` lacks and that beat any ``appended`` copy.
+
+    ``fixed`` rows always win; an ``appended`` row loses to a candidate with a
+    smaller (occurred_at, raw_message).  Both lookups are keyed joins on
+    message_id.
+    """
+    prior = appended.select("message_id", F.struct("occurred_at", "raw_message").alias("_prior"))
+    fresh = insert_if_absent(candidates, fixed)
+    better = F.col("_prior").isNull() | (F.struct("occurred_at", "raw_message") < F.col("_prior"))
+    return fresh.join(prior, "message_id", "left").where(better).drop("_prior")
+
+
 def assign_ids(df: DataFrame, key: str, start: int, id_col: str = "event_id",
                buckets: int = 64) -> DataFrame:
     """Dense, reproducible surrogate ids ``start + 1 ...`` without a global sort.

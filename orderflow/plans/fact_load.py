@@ -58,7 +58,21 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
     return spark.read.schema(schemas.LEAD_TIME_FACT).parquet(snapshots.version_path(fact_root, v))
 
 
-ATTEMPTS_PER_DAY = 100
+ATTEMPTS_PER_SLOT = 100
+
+
+def next_attempt(spark: SparkSession, root: str, slot: int) -> int | None:
+    """Version number for the next attempt of step ``slot``; None when it already completed.
+
+    Slot ``k`` owns versions ``[k * 100, k * 100 + 99]``, one per attempt, so a
+    retried or replayed step never reuses a folder an interrupted attempt left
+    behind, and a completed step is skipped.
+    """
+    span = range(slot * ATTEMPTS_PER_SLOT, (slot + 1) * ATTEMPTS_PER_SLOT)
+    if any(v in span for v in snapshots.complete_versions(spark, root)):
+        return None
+    tried = [v for v in snapshots.all_versions(spark, root) if v in span]
+    return max(tried, default=slot * ATTEMPTS_PER_SLOT - 1) + 1
 
 
 def replay_daily(orders: DataFrame, shipments: DataFrame, fact_root: str, initial_fact: str,
@@ -66,21 +80,16 @@ def replay_daily(orders: DataFrame, shipments: DataFrame, fact_root: str, initia
                  days: int = 30) -> DataFrame:
     """Backfill with one load per day, each applied to the previous day's output.
 
-    Day ``k`` (1-based) is published as a version in
-    ``[k * 100, k * 100 + 99]``, one number per attempt, so a stopped
-    backfill resumes at the first day with no complete version and an
-    interrupted attempt's leftover folder is never reused.  Each load reads
-    the previous version back from storage, which keeps every day's plan
-    small (no lineage grows across days).
+    Day ``k`` (1-based) is published in slot ``k`` (see ``next_attempt``), so a
+    stopped backfill resumes at the first day with no complete version.  Each
+    load reads the previous version back from storage, which keeps every
+    day's plan small (no lineage grows across days).
     """
     spark: SparkSession = orders.sparkSession
-    fs_versions = set(snapshots.all_versions(spark, fact_root))
-    done = set(snapshots.complete_versions(spark, fact_root))
     day, k = first_day, 1
     while day <= last_day:
-        span = range(k * ATTEMPTS_PER_DAY, (k + 1) * ATTEMPTS_PER_DAY)
-        if not done.intersection(span):
-            attempt = max((v for v in fs_versions if v in span), default=k * ATTEMPTS_PER_DAY - 1) + 1
+        attempt = next_attempt(spark, fact_root, k)
+        if attempt is not None:
             load_lead_time_fact(orders, shipments, fact_root, initial_fact, as_of=day,
                                 now=day + stamp_offset, days=days, version=attempt)
         day += timedelta(days=1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
 from orderflow.operators import events as ev
 from orderflow.session import checkpoint_root
-from orderflow.sources.event_store import EventStore
+from orderflow.sources.event_store import BATCH_COL, EventStore
 
 # Error numbers a database reports for conditions worth retrying
 # (timeouts, lost connections, deadlock victim, throttling).
@@ -75,7 +75,9 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     The parsed batch is checkpointed once, so validation runs once and the
     counts, the dead letters and the new events all read the same rows.
     Each write attempt re-reads the event table, so a retried write never
-    stores a message twice.
+    stores a message twice.  An id held by the base table is never stored
+    again; an id appended by an earlier batch is stored again only when this
+    batch holds a better copy (the store then reads the better one).
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
@@ -88,8 +90,9 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     result = {}
 
     def attempt() -> None:
-        stored = store.events(exclude=label)
-        new = ev.insert_if_absent(ev.dedup_messages(valid), stored)
+        stored = store.events(exclude=label, with_batch=True)
+        new = ev.new_or_better(ev.dedup_messages(valid), stored.where(F.col(BATCH_COL).isNull()),
+                               stored.where(F.col(BATCH_COL).isNotNull()))
         start = ev.next_id_start(stored)
         rows = ev.new_event_rows(new, start, received_at)
         writer(rows, label)
