@@ -88,14 +88,19 @@ def with_parsed_message(df: DataFrame, line_col: str = "line") -> DataFrame:
                .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
                .when(too_long, F.lit(TOO_LONG)))
     valid = reason.isNull()
-    out = step.withColumn("reason", reason).withColumns({
-        "message_id": F.when(valid, F.col("message_id")),
-        "order_id": F.when(valid, F.col("order_id")),
-        "event_type": F.when(valid, F.col("event_type")),
-        "occurred_at": F.when(valid, round_to_second(F.col("_ts"))),
-    })
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)
+    outcome = F.struct(
+        reason.alias("reason"),
+        F.when(valid, F.col("message_id")).alias("message_id"),
+        F.when(valid, F.col("order_id")).alias("order_id"),
+        F.when(valid, F.col("event_type")).alias("event_type"),
+        F.when(valid, round_to_second(F.col("_ts"))).alias("occurred_at"))
+    # The outcome leaves through a one-row generator: Catalyst does not push
+    # filters on generated columns below the generator, so a later filter on
+    # ``reason`` runs after the single parse instead of being rewritten into
+    # one re-parse per referenced field.
+    kept = [c for c in step.columns if not c.startswith("_") and c not in
+            ("message_id", "order_id", "event_type")]
+    return step.select(*kept, F.inline(F.array(outcome)))
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

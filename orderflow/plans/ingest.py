@@ -99,8 +99,8 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
         result["stored"] = spark.read.parquet(f"{store.root}/events/batch={label}").count()
 
     result["retries"] = with_retries(attempt, retry_delays, transient)
-    counts = {r["reason"] is None: r["n"] for r in
-              parsed.groupBy(F.col("reason").isNull().alias("reason")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["valid"]: r["n"] for r in
+              parsed.groupBy(F.col("reason").isNull().alias("valid")).agg(F.count(F.lit(1)).alias("n")).collect()}
     result["rejected"] = counts.get(False, 0)
     result["duplicate"] = counts.get(True, 0) - result["stored"]
     return result
