@@ -55,21 +55,40 @@ def dedup_by_content(valid: DataFrame) -> DataFrame:
                       F.count_distinct("message_id").alias("copies")))
 
 
-def insert_if_absent(candidates: DataFrame, stored: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Candidate rows whose key the stored table does not hold (exact match)."""
+# Largest candidate set, in rows, whose keys are broadcast to the stored
+# table's scan tasks instead of shuffling the stored table.
+BROADCAST_ROWS = 1_000_000
+
+
+def insert_if_absent(candidates: DataFrame, stored: DataFrame, keys: list[str] | None = None,
+                     candidate_rows: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Candidate rows whose key the stored table does not hold (exact match).
+
+    With a counted, small candidate set, the stored keys are filtered by a
+    broadcast semi join in their own scan tasks (the stored table is never
+    shuffled) and only the matches meet the candidates.  Otherwise a
+    shuffled left anti join is used.
+    """
     keys = keys or ["message_id"]
+    if candidate_rows is not None and candidate_rows <= broadcast_rows:
+        held = stored.select(*keys).join(F.broadcast(candidates.select(*keys)), keys, "left_semi")
+        return candidates.join(F.broadcast(held), keys, "left_anti")
     return candidates.join(stored.select(*keys), keys, "left_anti")
 
 
-def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame) -> DataFrame:
+def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame,
+                  candidate_rows: int | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Candidates whose id ``fixed`` lacks and that beat any ``appended`` copy.
 
     ``fixed`` rows always win; an ``appended`` row loses to a candidate with a
     smaller (occurred_at, raw_message).  Both lookups are keyed joins on
-    message_id.
+    message_id; a counted, small candidate set is broadcast to both scans.
     """
     prior = appended.select("message_id", F.struct("occurred_at", "raw_message").alias("_prior"))
-    fresh = insert_if_absent(candidates, fixed)
+    small = candidate_rows is not None and candidate_rows <= broadcast_rows
+    if small:
+        prior = F.broadcast(prior.join(F.broadcast(candidates.select("message_id")), "message_id", "left_semi"))
+    fresh = insert_if_absent(candidates, fixed, candidate_rows=candidate_rows, broadcast_rows=broadcast_rows)
     better = F.col("_prior").isNull() | (F.struct("occurred_at", "raw_message") < F.col("_prior"))
     return fresh.join(prior, "message_id", "left").where(better).drop("_prior")
 

@@ -40,15 +40,29 @@ def classify_changes(target: DataFrame, source: DataFrame, keys: list[str],
     return j.withColumn("outcome", outcome).drop("_in_t", "_in_s")
 
 
+# Largest source, in rows, that an upsert broadcasts to the target's tasks
+# (four to six narrow columns: well under 100 MB on each executor).
+BROADCAST_ROWS = 1_000_000
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str],
-           stamp_col: str, now: datetime) -> DataFrame:
+           stamp_col: str, now: datetime, source_rows: int | None = None,
+           broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The target after a change-aware upsert of ``source`` stamped ``now``.
 
     ``source`` must not repeat a key (check with ``quality.duplicate_keys``
     first) or the join multiplies rows.  Columns follow ``target``'s order.
+
+    When the caller has counted the source (``source_rows``) and it is at most
+    ``broadcast_rows``, the source is broadcast: the target is scanned in place
+    with a broadcast hash join and never shuffled, and a key-only semi join
+    finds the keys to insert.  Otherwise, or when the size is unknown, one
+    shuffled full outer join pairs the two sides.
     """
     from orderflow.functions.temporal import ntz
 
+    if source_rows is not None and source_rows <= broadcast_rows:
+        return _upsert_broadcast(target, source, keys, compare, stamp_col, ntz(now))
     c = classify_changes(target, source, keys, compare)
     take_source = F.col("outcome").isin(INSERT, UPDATE)
     cols = []
@@ -62,6 +76,27 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], compare: list[
     return c.select(*cols)
 
 
+def _upsert_broadcast(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str],
+                      stamp_col: str, stamp: Column) -> DataFrame:
+    s = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in source.columns if c not in keys],
+                      F.lit(True).alias("_in_s"))
+    j = target.join(F.broadcast(s), keys, "left")
+    hit = F.col("_in_s").isNotNull() & changed([F.col(c) for c in compare], [F.col(f"s_{c}") for c in compare])
+    cols = []
+    for name in target.columns:
+        if name in keys:
+            cols.append(F.col(name))
+        elif name == stamp_col:
+            cols.append(F.when(hit, stamp).otherwise(F.col(name)).alias(name))
+        else:
+            cols.append(F.when(hit, F.col(f"s_{name}")).otherwise(F.col(name)).alias(name))
+    kept = j.select(*cols)
+    found = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi")
+    inserts = source.join(F.broadcast(found), keys, "left_anti")
+    new_rows = inserts.select(*[stamp.alias(n) if n == stamp_col else F.col(n) for n in target.columns])
+    return kept.unionByName(new_rows)
+
+
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
     """Set ``assignments`` on rows matching ``condition``; other rows keep their values."""
     return df.withColumns({k: F.when(condition, v).otherwise(F.col(k) if k in df.columns else F.lit(None))

@@ -18,6 +18,7 @@ from orderflow.functions.temporal import as_datetime, utc_now
 from orderflow.operators.lead_time import lead_times
 from orderflow.operators.merge import upsert
 from orderflow.operators.quality import duplicate_keys
+from orderflow.session import checkpoint_root
 from orderflow.sources import snapshots
 
 COMPARED = ["ordered_at", "first_shipped_at", "lead_days"]
@@ -27,9 +28,14 @@ class DuplicateSourceKeys(ValueError):
     """The load source repeats a key; upserting it would multiply rows."""
 
 
-def fact_after_load(fact: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
-    """The fact after a change-aware upsert of ``source`` stamped ``now``."""
-    return upsert(fact, source, ["order_id"], COMPARED, "loaded_at", now)
+def fact_after_load(fact: DataFrame, source: DataFrame, now: datetime,
+                    source_rows: int | None = None) -> DataFrame:
+    """The fact after a change-aware upsert of ``source`` stamped ``now``.
+
+    Pass ``source_rows`` (a count of ``source``) to let a small source be
+    broadcast instead of shuffling the whole fact.
+    """
+    return upsert(fact, source, ["order_id"], COMPARED, "loaded_at", now, source_rows)
 
 
 def check_unique(source: DataFrame, keys: list[str]) -> None:
@@ -51,10 +57,13 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
     spark = orders.sparkSession
     now = as_datetime(now, utc_now())
     as_of = as_datetime(as_of, now)
-    source = lead_times(orders, shipments, as_of, days, first)
+    checkpoint_root(spark)
+    # Materialised once: the key check, the size check and the upsert all
+    # read the same rows, and the fact's plan no longer carries the window's.
+    source = lead_times(orders, shipments, as_of, days, first).checkpoint(eager=True)
     check_unique(source, ["order_id"])
     current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-    v = snapshots.publish(fact_after_load(current, source, now), fact_root, version)
+    v = snapshots.publish(fact_after_load(current, source, now, source.count()), fact_root, version)
     return spark.read.schema(schemas.LEAD_TIME_FACT).parquet(snapshots.version_path(fact_root, v))
 
 

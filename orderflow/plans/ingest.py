@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
 from orderflow.operators import events as ev
 from orderflow.session import checkpoint_root
-from orderflow.sources.event_store import BATCH_COL, EventStore
+from orderflow.sources.event_store import EventStore
 
 # Error numbers a database reports for conditions worth retrying
 # (timeouts, lost connections, deadlock victim, throttling).
@@ -85,15 +85,19 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     prior_dead = store.dead_letters(exclude=label).select("source_file", "line_no")
     dead = feed_rejects(parsed).join(prior_dead, ["source_file", "line_no"], "left_anti")
     store.write_dead_letters(dead, label)
-    valid = valid_messages(parsed)
+    # One row per message id of the batch, materialised so its size is known
+    # before choosing how to look the ids up in the (much larger) event table.
+    candidates = ev.dedup_messages(valid_messages(parsed)).checkpoint(eager=True)
+    n_candidates = candidates.count()
     writer = write_events or store.write_events
     result = {}
 
     def attempt() -> None:
-        stored = store.events(exclude=label, with_batch=True)
-        new = ev.new_or_better(ev.dedup_messages(valid), stored.where(F.col(BATCH_COL).isNull()),
-                               stored.where(F.col(BATCH_COL).isNotNull()))
-        start = ev.next_id_start(stored)
+        base, appended = store.base_events(), store.appended_events(exclude=label)
+        new = ev.new_or_better(candidates, base, appended, n_candidates)
+        # A superseded appended row always has a smaller id than its
+        # replacement, so the raw rows give the same maximum as the table.
+        start = max(ev.next_id_start(base), ev.next_id_start(appended))
         rows = ev.new_event_rows(new, start, received_at)
         writer(rows, label)
         result["stored"] = spark.read.parquet(f"{store.root}/events/batch={label}").count()
@@ -122,6 +126,7 @@ def reprocess_backlog(failed: DataFrame, store: EventStore, label: str, received
                .join(prior, "failed_id", "left_anti"))
     store.write_backlog_rejects(rejects, label)
     stored = store.events(exclude=label)
-    new = ev.insert_if_absent(ev.dedup_messages(valid_messages(parsed)), stored)
+    candidates = ev.dedup_messages(valid_messages(parsed)).checkpoint(eager=True)
+    new = ev.insert_if_absent(candidates, stored, candidate_rows=candidates.count())
     store.write_events(ev.new_event_rows(new, ev.next_id_start(stored), received_at), label)
     return {"stored": store.spark.read.parquet(f"{store.root}/events/batch={label}").count()}

@@ -40,10 +40,10 @@ def start_fact_stream(spark: SparkSession, shipments_dir: str, orders: DataFrame
         received = s.read.schema(schemas.SHIPMENTS).option("recursiveFileLookup", "true").parquet(shipments_root)
         touched = batch.select("order_id").distinct()
         source = lead_times(orders.join(touched, "order_id", "left_semi"),
-                            received.join(touched, "order_id", "left_semi"), as_of)
+                            received.join(touched, "order_id", "left_semi"), as_of).checkpoint(eager=True)
         check_unique(source, ["order_id"])
         current = snapshots.read_latest(s, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-        snapshots.publish(fact_after_load(current, source, clock()), fact_root, attempt)
+        snapshots.publish(fact_after_load(current, source, clock(), source.count()), fact_root, attempt)
 
     return (stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
