@@ -66,6 +66,34 @@ def lead_times(orders: DataFrame, shipments: DataFrame, as_of: datetime,
                           calendar_days(F.col("ordered_at"), F.col("first_shipped_at")).alias("lead_days")))
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def daily_lead_times(orders: DataFrame, shipments: DataFrame, first_as_of: datetime, n_days: int,
+                     days: int = WINDOW_DAYS) -> DataFrame:
+    """``lead_times`` for as_of = first_as_of + k days, k = 0 .. n_days - 1, in one pass.
+
+    A shipment at t lies in the window of every as_of with t <= as_of <= t + days,
+    so it is repeated for at most ``days + 1`` values of k (a bounded factor),
+    then one aggregate keyed on (k, order_id) and one join with the orders give
+    every day's rows, tagged ``day_index`` = k.
+    """
+    last = first_as_of + timedelta(days=n_days - 1)
+    s = shipments.where(F.col("shipped_at").between(ntz(first_as_of - timedelta(days=days)), ntz(last)))
+    offset = F.unix_micros(F.col("shipped_at").cast("timestamp")) - F.unix_micros(ntz(first_as_of).cast("timestamp"))
+    k_lo = F.greatest(F.ceil(offset / F.lit(DAY_MICROS)), F.lit(0)).cast("int")
+    k_hi = F.least(F.floor((offset + F.lit(days * DAY_MICROS)) / F.lit(DAY_MICROS)), F.lit(n_days - 1)).cast("int")
+    per_day = (s.select("order_id", "shipped_at", k_lo.alias("_lo"), k_hi.alias("_hi"))
+                .where(F.col("_lo") <= F.col("_hi"))
+                .select("order_id", "shipped_at", F.explode(F.sequence("_lo", "_hi")).alias("day_index")))
+    firsts = per_day.groupBy("day_index", "order_id").agg(F.min("shipped_at").alias("first_shipped_at"))
+    o = (orders.where(F.col("ordered_at").isNotNull())
+               .select("order_id", round_to_second(F.col("ordered_at")).alias("ordered_at")))
+    return (firsts.join(o, "order_id", "inner")
+                  .select("day_index", "order_id", "ordered_at", "first_shipped_at",
+                          calendar_days(F.col("ordered_at"), F.col("first_shipped_at")).alias("lead_days")))
+
+
 def lead_day_mismatches(fact: DataFrame) -> DataFrame:
     """Fact rows whose stored lead_days disagrees with their own stored dates."""
     expected = calendar_days(F.col("ordered_at"), F.col("first_shipped_at"))

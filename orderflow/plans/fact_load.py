@@ -12,13 +12,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow import schemas
 from orderflow.functions.temporal import as_datetime, utc_now
-from orderflow.operators.lead_time import lead_times
+from orderflow.operators.lead_time import daily_lead_times, lead_times
 from orderflow.operators.merge import upsert
 from orderflow.operators.quality import duplicate_keys
-from orderflow.session import checkpoint_root
+from orderflow.session import checkpoint_root, new_work_dir
 from orderflow.sources import snapshots
 
 COMPARED = ["ordered_at", "first_shipped_at", "lead_days"]
@@ -86,21 +87,31 @@ def next_attempt(spark: SparkSession, root: str, slot: int) -> int | None:
 
 def replay_daily(orders: DataFrame, shipments: DataFrame, fact_root: str, initial_fact: str,
                  first_day: datetime, last_day: datetime, stamp_offset: timedelta = timedelta(hours=6),
-                 days: int = 30) -> DataFrame:
+                 days: int = 30, sources_dir: str | None = None) -> DataFrame:
     """Backfill with one load per day, each applied to the previous day's output.
 
-    Day ``k`` (1-based) is published in slot ``k`` (see ``next_attempt``), so a
-    stopped backfill resumes at the first day with no complete version.  Each
-    load reads the previous version back from storage, which keeps every
-    day's plan small (no lineage grows across days).
+    Every day's source comes from one pass (``daily_lead_times``) written once,
+    partitioned by day, to ``sources_dir``; each daily load then reads only its
+    own partition.  Day ``k`` (1-based) is published in slot ``k`` (see
+    ``next_attempt``), so a stopped backfill resumes at the first day with no
+    complete version.  Each load reads the previous version back from
+    storage, which keeps every day's plan small.
     """
     spark: SparkSession = orders.sparkSession
-    day, k = first_day, 1
-    while day <= last_day:
-        attempt = next_attempt(spark, fact_root, k)
-        if attempt is not None:
-            load_lead_time_fact(orders, shipments, fact_root, initial_fact, as_of=day,
-                                now=day + stamp_offset, days=days, version=attempt)
-        day += timedelta(days=1)
-        k += 1
+    n_days = (last_day - first_day).days + 1
+    pending = [k for k in range(1, n_days + 1) if next_attempt(spark, fact_root, k) is not None]
+    if not pending:
+        return snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+    sources_dir = sources_dir or new_work_dir(spark, "daily_lead_times")
+    (daily_lead_times(orders, shipments, first_day, n_days, days)
+     .repartition("day_index").write.partitionBy("day_index").parquet(sources_dir))
+    daily = spark.read.parquet(sources_dir)
+    check_unique(daily, ["day_index", "order_id"])
+    sizes = {r["day_index"]: r["n"] for r in daily.groupBy("day_index").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for k in pending:
+        day = first_day + timedelta(days=k - 1)
+        source = daily.where(F.col("day_index") == k - 1).drop("day_index")
+        current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+        after = fact_after_load(current, source, day + stamp_offset, sizes.get(k - 1, 0))
+        snapshots.publish(after, fact_root, next_attempt(spark, fact_root, k))
     return snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
