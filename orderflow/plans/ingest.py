@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
@@ -72,7 +72,8 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
                  retry_delays=RETRY_DELAYS, transient: Callable[[BaseException], bool] = is_transient) -> dict:
     """Ingest one batch of feed lines; returns bounded counts for monitoring.
 
-    The parsed batch is checkpointed once, so validation runs once and the
+    ``write_events(rows, label)`` must write ``rows`` (its row count is
+    observed during that write).  The parsed batch is checkpointed once, so validation runs once and the
     counts, the dead letters and the new events all read the same rows.
     Each write attempt re-reads the event table, so a retried write never
     stores a message twice.  An id held by the base table is never stored
@@ -97,10 +98,11 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
         new = ev.new_or_better(candidates, base, appended, n_candidates)
         # A superseded appended row always has a smaller id than its
         # replacement, so the raw rows give the same maximum as the table.
-        start = max(ev.next_id_start(base), ev.next_id_start(appended))
-        rows = ev.new_event_rows(new, start, received_at)
+        start = max(store.base_max_id(), ev.next_id_start(appended))
+        written = Observation()
+        rows = ev.new_event_rows(new, start, received_at).observe(written, F.count(F.lit(1)).alias("n"))
         writer(rows, label)
-        result["stored"] = spark.read.parquet(f"{store.root}/events/batch={label}").count()
+        result["stored"] = written.get["n"]
 
     result["retries"] = with_retries(attempt, retry_delays, transient)
     counts = {r["valid"]: r["n"] for r in
