@@ -132,14 +132,17 @@ def ingest_outcomes(parsed_lines: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``parsed_lines`` is one row per distinct line with ``reason`` set.  Every
     new message id stores exactly one line; all other valid lines are
-    duplicates.  The three counts come from one aggregate over a tagged union.
+    duplicates.  One pass over the lines: an aggregate per message id (the
+    rejected lines fall in the NULL group), a join with the stored ids, and
+    a final one-row aggregate.
     """
-    valid = parsed_lines.where(F.col("reason").isNull())
-    new = insert_if_absent(dedup_messages(valid), stored)
-    tagged = (valid.select(F.lit(1).alias("v"), F.lit(0).alias("r"), F.lit(0).alias("s"))
-              .unionByName(parsed_lines.where(F.col("reason").isNotNull())
-                           .select(F.lit(0).alias("v"), F.lit(1).alias("r"), F.lit(0).alias("s")))
-              .unionByName(new.select(F.lit(0).alias("v"), F.lit(0).alias("r"), F.lit(1).alias("s"))))
-    totals = tagged.agg(F.sum("v").alias("v"), F.sum("r").alias("r"), F.sum("s").alias("s"))
+    ok = F.col("reason").isNull()
+    per_id = parsed_lines.groupBy(F.when(ok, F.col("message_id")).alias("message_id")).agg(
+        F.count(F.when(ok, 1)).alias("_valid"), F.count(F.when(~ok, 1)).alias("_rejected"))
+    held = stored.select("message_id").distinct().withColumn("_held", F.lit(True))
+    marked = per_id.join(held, "message_id", "left")
+    totals = marked.agg(
+        F.sum("_valid").alias("v"), F.sum("_rejected").alias("r"),
+        F.count(F.when((F.col("_valid") > 0) & F.col("_held").isNull(), 1)).alias("s"))
     return totals.select(F.expr(
         "stack(3, 'stored', s, 'duplicate', v - s, 'rejected', r) AS (outcome, messages)"))
