@@ -94,6 +94,36 @@ def daily_lead_times(orders: DataFrame, shipments: DataFrame, first_as_of: datet
                           calendar_days(F.col("ordered_at"), F.col("first_shipped_at")).alias("lead_days")))
 
 
+UNKNOWN_CARRIER = "UNKNOWN"
+
+
+def normalised_carrier(c) -> F.Column:
+    """Carrier code upper-cased without outer white space; NULL or blank is UNKNOWN."""
+    code = F.upper(F.btrim(c, F.lit(" \t\n\r\x0b\x0c")))
+    return F.when(F.length(code) > 0, code).otherwise(F.lit(UNKNOWN_CARRIER))
+
+
+def lead_times_by_carrier(orders: DataFrame, shipments: DataFrame, as_of: datetime,
+                          days: int = WINDOW_DAYS) -> DataFrame:
+    """Lead-time summary per carrier of each order's first in-window shipment.
+
+    The first shipment and its carrier come from one aggregate,
+    ``min(struct(shipped_at, carrier))`` (on a tie in time the least carrier
+    code wins), so the per-order work stays a partial + final aggregate.
+    """
+    s = shipments_in_window(shipments, as_of, days).select(
+        "order_id", F.struct("shipped_at", normalised_carrier(F.col("carrier_code")).alias("carrier")).alias("_s"))
+    firsts = s.groupBy("order_id").agg(F.min("_s").alias("_f")).select(
+        "order_id", F.col("_f.shipped_at").alias("first_shipped_at"), F.col("_f.carrier").alias("carrier"))
+    o = (orders.where(F.col("ordered_at").isNotNull())
+               .select("order_id", round_to_second(F.col("ordered_at")).alias("ordered_at")))
+    lt = firsts.join(o, "order_id").select(
+        "carrier", calendar_days(F.col("ordered_at"), F.col("first_shipped_at")).alias("lead_days"))
+    return lt.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("lead_days").alias("avg_lead_days"),
+        F.max("lead_days").alias("max_lead_days"), F.count(F.when(F.col("lead_days") < 0, 1)).alias("negative_orders"))
+
+
 def lead_day_mismatches(fact: DataFrame) -> DataFrame:
     """Fact rows whose stored lead_days disagrees with their own stored dates."""
     expected = calendar_days(F.col("ordered_at"), F.col("first_shipped_at"))

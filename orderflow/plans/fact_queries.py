@@ -69,6 +69,12 @@ def approx_lead_day_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return lt.lead_day_percentiles(lead_times(spark, root))
 
 
+def lead_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier of the first shipment: orders, average and worst lead days, negatives."""
+    orders, ships = _inputs(spark, root, "shop_orders", "shipments")
+    return lt.lead_times_by_carrier(orders, ships, AS_OF)
+
+
 def unshipped_orders(spark: SparkSession, root: str) -> DataFrame:
     orders, ships = _inputs(spark, root, "shop_orders", "shipments")
     return lt.unshipped_orders(orders, ships, AS_OF)
@@ -366,3 +372,20 @@ SELECT o.order_id, o.customer_id, o.ordered_at,
   CASE WHEN o.status = 'Pago' AND f.m IS NOT NULL THEN f.m END AS shipped_at
 FROM shop_orders o LEFT JOIN f ON f.order_id = o.order_id
 """
+
+LEAD_TIME_BY_CARRIER_SQL = f"""
+WITH w AS (
+  SELECT order_id, shipped_at,
+         coalesce(nullif(upper(trim(carrier_code, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))), ''),
+                  'UNKNOWN') AS carrier
+  FROM shipments WHERE shipped_at BETWEEN {_WINDOW_START_SQL} AND {_AS_OF_SQL}),
+f AS (SELECT order_id, min(shipped_at) AS first_shipped_at FROM w GROUP BY order_id),
+fc AS (SELECT f.order_id, f.first_shipped_at, min(w.carrier) AS carrier
+       FROM f JOIN w ON w.order_id = f.order_id AND w.shipped_at = f.first_shipped_at GROUP BY 1, 2),
+o AS (SELECT order_id, {_ROUND_SQL.format(c='ordered_at')} AS ordered_at FROM shop_orders WHERE ordered_at IS NOT NULL),
+lt AS (SELECT fc.carrier, {_DAYS_SQL.format(a='o.ordered_at', b='fc.first_shipped_at')} AS lead_days
+       FROM fc JOIN o ON o.order_id = fc.order_id)
+SELECT carrier, count(*) AS orders, avg(lead_days) AS avg_lead_days, max(lead_days) AS max_lead_days,
+       count(*) FILTER (WHERE lead_days < 0) AS negative_orders
+FROM lt GROUP BY carrier
+"""

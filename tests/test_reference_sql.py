@@ -14,6 +14,7 @@ CASES = [
     ("first_shipment", fq.first_shipment, fq.FIRST_SHIPMENT_SQL, None),
     ("negative_lead_times", fq.negative_lead_times, fq.NEGATIVE_LEAD_TIMES_SQL, None),
     ("lead_days_histogram", fq.lead_days_histogram, fq.LEAD_DAYS_HISTOGRAM_SQL, None),
+    ("lead_time_by_carrier", fq.lead_time_by_carrier, fq.LEAD_TIME_BY_CARRIER_SQL, None),
     ("unshipped_orders", fq.unshipped_orders, fq.UNSHIPPED_ORDERS_SQL, None),
     ("fact_changes", fq.fact_changes, fq.FACT_CHANGES_SQL, None),
     ("lead_time_fact_load", fq.lead_time_fact_load, fq.LEAD_TIME_FACT_LOAD_SQL, None),
