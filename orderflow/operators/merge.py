@@ -101,3 +101,8 @@ def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column
     """Set ``assignments`` on rows matching ``condition``; other rows keep their values."""
     return df.withColumns({k: F.when(condition, v).otherwise(F.col(k) if k in df.columns else F.lit(None))
                            for k, v in assignments.items()})
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each defaulted column that ``df`` omits; present columns, NULLs included, are kept."""
+    return df.withColumns({k: v for k, v in defaults.items() if k not in df.columns})

@@ -78,3 +78,16 @@ def read_latest(spark: SparkSession, root: str, schema: StructType,
     if initial is None:
         raise FileNotFoundError(f"no complete version under {root}")
     return spark.read.schema(schema).parquet(initial)
+
+
+def init_table(spark: SparkSession, root: str, schema: StructType, replace: bool = False) -> int | None:
+    """Create the table at ``root`` as an empty complete version.
+
+    With ``replace=False`` nothing happens when a complete version exists;
+    with ``replace=True`` an empty version is published on top, which resets
+    what readers see without deleting older versions.  Returns the version
+    written, or None.
+    """
+    if not replace and complete_versions(spark, root):
+        return None
+    return publish(spark.createDataFrame([], schema), root)
