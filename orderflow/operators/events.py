@@ -94,14 +94,18 @@ def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame,
 
 
 def assign_ids(df: DataFrame, key: str, start: int, id_col: str = "event_id",
-               buckets: int = 64) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Dense, reproducible surrogate ids ``start + 1 ...`` without a global sort.
 
-    Rows are spread over ``buckets`` by a hash of ``key``; each bucket numbers
-    its rows by ``key``, and bucket offsets come from a cumulative sum over the
-    per-bucket counts (``buckets`` rows, broadcast).  The ids depend only on
-    the key set, so a recomputed task reproduces them.  ``key`` must be unique.
+    Rows are spread over ``buckets`` by a hash of ``key`` (by default twice the
+    session's shuffle partitions, at least 64, so the numbering runs in as many
+    tasks as any other shuffle); each bucket numbers its rows by ``key``, and
+    bucket offsets come from a cumulative sum over the per-bucket counts (one
+    row per bucket, broadcast).  The ids depend only on the key set and the
+    bucket count, so a recomputed task reproduces them.  ``key`` must be unique.
     """
+    if buckets is None:
+        buckets = max(64, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     b = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     with_b = df.withColumn("_bucket", b)
     counts = with_b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
