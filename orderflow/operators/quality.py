@@ -44,39 +44,50 @@ def repeated_rows(df: DataFrame, group: list[str], id_col: str) -> DataFrame:
               .where(F.col("copies") > 1))
 
 
+def flag_repeated_keys(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag`` telling whether its key occurs more than once.
+
+    The counts are a partial + final aggregate, so a key holding a large share
+    of the rows is combined map-side; only the repeated keys are joined back,
+    and AQE splits a skewed join partition.
+    """
+    repeated = duplicate_keys(df, keys).select(*keys, F.lit(True).alias(flag))
+    return df.join(repeated, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+QUARANTINE_REASONS = ("duplicate_key", "null_field", "orphan", "too_long")
+
+
 def input_quarantine(orders: DataFrame, shipments: DataFrame, status_width: int = 20,
                      carrier_width: int = 20) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split order and shipment rows breaking declared rules from the clean ones.
 
     Returns ``(quarantine, clean_orders, clean_shipments)``; the quarantine
-    has one row per offending input row with all its broken rules sorted.
-    Duplicate keys are flagged with a per-key count window; the orphan rule
-    is a left outer join with a presence marker, so each table is scanned
-    once for its own rules.
+    has one row per offending key with all its broken rules, sorted.  Rows
+    sharing a key are merged with one boolean ``max`` per rule, so the merge
+    state stays the same size however many rows share the key.
     """
-    from pyspark.sql import Window
-
-    ow = Window.partitionBy("order_id")
-    o = orders.withColumn("_reasons", F.array_compact(F.array(
+    o = flag_repeated_keys(orders, ["order_id"], "_dup")
+    o = o.withColumn("_reasons", F.array_compact(F.array(
         F.when(F.col("customer_id").isNull() | F.col("ordered_at").isNull() | F.col("status").isNull(),
                F.lit("null_field")),
         F.when(F.length("status") > status_width, F.lit("too_long")),
-        F.when(F.count(F.lit(1)).over(ow) > 1, F.lit("duplicate_key")))))
+        F.when(F.col("_dup"), F.lit("duplicate_key"))))).drop("_dup")
     known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
-    sw = Window.partitionBy("shipment_id")
-    s = (shipments.join(known, "order_id", "left")
-                  .withColumn("_reasons", F.array_compact(F.array(
-                      F.when(F.col("_known").isNull(), F.lit("orphan")),
-                      F.when(F.length("carrier_code") > carrier_width, F.lit("too_long")),
-                      F.when(F.count(F.lit(1)).over(sw) > 1, F.lit("duplicate_key")))))
-                  .drop("_known"))
+    s = flag_repeated_keys(shipments, ["shipment_id"], "_dup").join(known, "order_id", "left")
+    s = (s.withColumn("_reasons", F.array_compact(F.array(
+            F.when(F.col("_known").isNull(), F.lit("orphan")),
+            F.when(F.length("carrier_code") > carrier_width, F.lit("too_long")),
+            F.when(F.col("_dup"), F.lit("duplicate_key")))))
+          .drop("_known", "_dup"))
     bad_o = o.where(F.size("_reasons") > 0).select(
         F.lit("shop_orders").alias("table_name"), F.col("order_id").alias("row_id"), "_reasons")
     bad_s = s.where(F.size("_reasons") > 0).select(
         F.lit("shipments").alias("table_name"), F.col("shipment_id").alias("row_id"), "_reasons")
-    # Rows sharing a key are one quarantine entry; their reasons are merged.
-    quarantine = (bad_o.unionByName(bad_s).groupBy("table_name", "row_id")
-                  .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_reasons")))).alias("reasons")))
+    merged = bad_o.unionByName(bad_s).groupBy("table_name", "row_id").agg(
+        *[F.max(F.array_contains("_reasons", r)).alias(f"_{r}") for r in QUARANTINE_REASONS])
+    reasons = F.array_compact(F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in QUARANTINE_REASONS]))
+    quarantine = merged.select("table_name", "row_id", reasons.alias("reasons"))
     clean_o = o.where(F.size("_reasons") == 0).drop("_reasons")
     clean_s = s.where(F.size("_reasons") == 0).select(*shipments.columns)
     return quarantine, clean_o, clean_s

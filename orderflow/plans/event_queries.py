@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.messages import valid_messages, with_parsed_message
 from orderflow.operators import events as ev
+from orderflow.operators.quality import flag_repeated_keys
 from orderflow.plans import ingest
 from orderflow.session import configure, new_work_dir
 from orderflow.sources.event_store import BATCH_COL, EventStore
@@ -167,10 +168,9 @@ def events_of_order(spark: SparkSession, root: str) -> DataFrame:
 
 def event_table_violations(spark: SparkSession, root: str) -> DataFrame:
     """Stored events breaking width or key rules or disagreeing with their raw text."""
-    stored = _read(spark, root, "order_events")
-    s = stored.select("event_id", "raw_message", *[F.col(c).alias(f"s_{c}") for c in
-                                                   ("message_id", "order_id", "event_type")],
-                      F.count(F.lit(1)).over(Window.partitionBy("message_id")).alias("id_copies"))
+    stored = flag_repeated_keys(_read(spark, root, "order_events"), ["message_id"], "repeated_id")
+    s = stored.select("event_id", "raw_message", "repeated_id",
+                      *[F.col(c).alias(f"s_{c}") for c in ("message_id", "order_id", "event_type")])
     p = with_parsed_message(s, line_col="raw_message")
     mismatch = (F.col("raw_message").isNotNull()
                 & (F.col("reason").isNotNull()
@@ -179,7 +179,7 @@ def event_table_violations(spark: SparkSession, root: str) -> DataFrame:
                    | ~F.col("event_type").eqNullSafe(F.col("s_event_type"))))
     rules = F.array_compact(F.array(
         F.when((F.length("s_message_id") > 50) | (F.length("s_event_type") > 50), F.lit("too_long")),
-        F.when(F.col("id_copies") > 1, F.lit("duplicate_id")),
+        F.when(F.col("repeated_id"), F.lit("duplicate_id")),
         F.when(mismatch, F.lit("raw_mismatch"))))
     return p.select("event_id", F.explode(rules).alias("rule"))
 
