@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import logs as lg
 from orderflow.operators import runbooks as rb
+from orderflow.operators import triage as tr
 from orderflow.session import configure, new_work_dir
 from orderflow.sources.tables import read_named
 
@@ -68,6 +69,11 @@ def runbook_passages(spark: SparkSession, root: str) -> DataFrame:
     return rb.passages(_read(spark, root, "runbooks"))
 
 
+def alert_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Error bursts per service and 10-minute window, graded, matched to a runbook, ticket or escalation."""
+    return tr.triage(_read(spark, root, "service_logs"), _read(spark, root, "runbooks"))
+
+
 # Reference SQL (DuckDB dialect) stating what the log and runbook queries
 # return, used by the tests as an independent check.
 RECENT_LOGS_SQL = """
