@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderflow.functions.pii import mask_cpf
+from orderflow.functions.text import MIN_TERM_LENGTH, terms
 from orderflow.operators.runbooks import latest_revisions
 
 WINDOW = "10 minutes"
@@ -35,7 +36,6 @@ BURST_FACTOR = 3.0
 # checked from the top: at least 10x is critical, at least 5x is high.
 SEVERITY_STEPS = [(10.0, "critical"), (5.0, "high")]
 DEFAULT_SEVERITY = "medium"
-MIN_TERM_LENGTH = 4
 
 TRIAGE_COLUMNS = ["service", "window_start", "window_end", "errors", "hosts", "usual_errors",
                   "ratio", "severity", "signature", "signature_rows", "runbook_doc_id",
@@ -50,12 +50,6 @@ def signature(message: Column) -> Column:
     return F.btrim(F.regexp_replace(s, r"\s+", " "), F.lit(_WS))
 
 
-def terms(text: Column) -> Column:
-    """Distinct lower-case words of at least ``MIN_TERM_LENGTH`` letters in ``text``."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= MIN_TERM_LENGTH))
-
-
 def window_stats(logs: DataFrame, window: str = WINDOW) -> DataFrame:
     """Per (service, window): error rows, error hosts and the top error text with its count.
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderflow.operators import answers as an
 from orderflow.operators import logs as lg
 from orderflow.operators import runbooks as rb
 from orderflow.operators import triage as tr
@@ -74,6 +76,18 @@ def alert_triage(spark: SparkSession, root: str) -> DataFrame:
     return tr.triage(_read(spark, root, "service_logs"), _read(spark, root, "runbooks"))
 
 
+def runbook_grounded_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Each triaged alert asked as a question, answered with cited runbook steps.
+
+    The question is the alert's service and its most frequent (masked)
+    error text; the answer quotes the best runbook's most relevant lines.
+    """
+    alerts = tr.triage(_read(spark, root, "service_logs"), _read(spark, root, "runbooks"))
+    questions = alerts.select("service", "window_start",
+                              F.concat_ws(" ", "service", "signature").alias("question"))
+    return an.grounded_answers(questions, _read(spark, root, "runbooks"), ["service", "window_start"])
+
+
 # Reference SQL (DuckDB dialect) stating what the log and runbook queries
 # return, used by the tests as an independent check.
 RECENT_LOGS_SQL = """
