@@ -103,8 +103,13 @@ def replay_daily(orders: DataFrame, shipments: DataFrame, fact_root: str, initia
     if not pending:
         return snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
     sources_dir = sources_dir or new_work_dir(spark, "daily_lead_times")
+    # Each day is spread over its share of the shuffle partitions by a hash of
+    # order_id, so no day lands in a single task and each task writes about
+    # one file.
+    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n_days)
     (daily_lead_times(orders, shipments, first_day, n_days, days)
-     .repartition("day_index").write.partitionBy("day_index").parquet(sources_dir))
+     .repartition(F.col("day_index"), F.pmod(F.xxhash64("order_id"), F.lit(shares)))
+     .write.partitionBy("day_index").parquet(sources_dir))
     daily = spark.read.parquet(sources_dir)
     check_unique(daily, ["day_index", "order_id"])
     sizes = {r["day_index"]: r["n"] for r in daily.groupBy("day_index").agg(F.count(F.lit(1)).alias("n")).collect()}
