@@ -13,9 +13,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderflow import schemas
-from orderflow.functions.temporal import as_datetime, utc_now
+from orderflow.functions.temporal import as_datetime, ntz, utc_now
 from orderflow.operators.lead_time import daily_lead_times, lead_times
 from orderflow.operators.merge import upsert
 from orderflow.operators.quality import duplicate_keys
@@ -87,36 +88,63 @@ def next_attempt(spark: SparkSession, root: str, slot: int) -> int | None:
 
 def replay_daily(orders: DataFrame, shipments: DataFrame, fact_root: str, initial_fact: str,
                  first_day: datetime, last_day: datetime, stamp_offset: timedelta = timedelta(hours=6),
-                 days: int = 30, sources_dir: str | None = None) -> DataFrame:
+                 days: int = 30) -> DataFrame:
     """Backfill with one load per day, each applied to the previous day's output.
 
-    Every day's source comes from one pass (``daily_lead_times``) written once,
-    partitioned by day, to ``sources_dir``; each daily load then reads only its
-    own partition.  Day ``k`` (1-based) is published in slot ``k`` (see
-    ``next_attempt``), so a stopped backfill resumes at the first day with no
-    complete version.  Each load reads the previous version back from
-    storage, which keeps every day's plan small.
+    Day ``k`` (1-based) runs the load at as_of = ``first_day`` + k - 1 days,
+    stamped ``stamp_offset`` later, and is published in slot ``k`` (see
+    ``next_attempt``).  Days already published are skipped, so a stopped
+    backfill resumes at the first day with no complete version, starting from
+    that version's predecessor.
+
+    The chained loads are computed together rather than one after another.
+    Every pending day's source comes from one pass (``daily_lead_times``).
+    For one order, the fact after day k is its last source row up to k (or
+    the stored row when it had none), and its loaded_at is the stamp of the
+    last day whose source differed from the value before it.  So the stored
+    row and the order's daily source rows (at most one per day, a bounded
+    group) are ordered by day in one window keyed on order_id, each row is
+    marked as a change or not, and each state is repeated for the days it
+    stays current.  All pending days are then written in one job and marked
+    complete in day order.
     """
     spark: SparkSession = orders.sparkSession
     n_days = (last_day - first_day).days + 1
-    pending = [k for k in range(1, n_days + 1) if next_attempt(spark, fact_root, k) is not None]
-    if not pending:
-        return snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-    sources_dir = sources_dir or new_work_dir(spark, "daily_lead_times")
-    # Each day is spread over its share of the shuffle partitions by a hash of
-    # order_id, so no day lands in a single task and each task writes about
-    # one file.
-    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n_days)
-    (daily_lead_times(orders, shipments, first_day, n_days, days)
-     .repartition(F.col("day_index"), F.pmod(F.xxhash64("order_id"), F.lit(shares)))
-     .write.partitionBy("day_index").parquet(sources_dir))
-    daily = spark.read.parquet(sources_dir)
-    check_unique(daily, ["day_index", "order_id"])
-    sizes = {r["day_index"]: r["n"] for r in daily.groupBy("day_index").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for k in pending:
-        day = first_day + timedelta(days=k - 1)
-        source = daily.where(F.col("day_index") == k - 1).drop("day_index")
-        current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-        after = fact_after_load(current, source, day + stamp_offset, sizes.get(k - 1, 0))
-        snapshots.publish(after, fact_root, next_attempt(spark, fact_root, k))
+    done = 0
+    while done < n_days and next_attempt(spark, fact_root, done + 1) is None:
+        done += 1
+    if done < n_days:
+        _replay_days(orders, shipments, fact_root, initial_fact, first_day + timedelta(days=done),
+                     n_days - done, done + 1, stamp_offset, days)
     return snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+
+
+def _replay_days(orders: DataFrame, shipments: DataFrame, fact_root: str, initial_fact: str,
+                 first_day: datetime, n_days: int, first_slot: int, stamp_offset: timedelta,
+                 days: int) -> None:
+    """Publish the facts after loads on ``n_days`` days from ``first_day`` (slots from ``first_slot``)."""
+    spark: SparkSession = orders.sparkSession
+    checkpoint_root(spark)
+    current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+    daily = daily_lead_times(orders, shipments, first_day, n_days, days).checkpoint(eager=True)
+    check_unique(daily, ["day_index", "order_id"])
+    stamp = ntz(first_day + stamp_offset) + F.make_dt_interval(F.col("day_index"))
+    steps = (current.select("order_id", F.lit(-1).alias("day_index"), *COMPARED, "loaded_at")
+             .unionByName(daily.select("order_id", "day_index", *COMPARED, stamp.alias("loaded_at"))))
+    by_day = Window.partitionBy("order_id").orderBy("day_index")
+    value = F.struct(*COMPARED)
+    is_change = ~value.eqNullSafe(F.lag(value).over(by_day))
+    # The stored row counts as a change too, so it keeps its own loaded_at.
+    states = steps.select(
+        "order_id", *COMPARED, "day_index",
+        F.last(F.when(is_change, F.col("loaded_at")), ignorenulls=True).over(
+            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("loaded_at"),
+        F.coalesce(F.lead("day_index").over(by_day), F.lit(n_days)).alias("_until"))
+    first_current = F.greatest(F.col("day_index"), F.lit(0))
+    per_day = (states.where(first_current < F.col("_until"))
+               .select(*schemas.LEAD_TIME_FACT.fieldNames(),
+                       F.explode(F.sequence(first_current, F.col("_until") - 1)).alias("_day")))
+    versions = [next_attempt(spark, fact_root, first_slot + r) for r in range(n_days)]
+    version_of = F.element_at(F.array(*[F.lit(v) for v in versions]), F.col("_day") + 1)
+    snapshots.publish_many(per_day.select(*schemas.LEAD_TIME_FACT.fieldNames(), version_of.alias("_version")),
+                           fact_root, "_version", versions)

@@ -11,6 +11,7 @@ version stays the current one.  One writer per table is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
@@ -69,6 +70,32 @@ def publish(df: DataFrame, root: str, version: int | None = None) -> int:
     return version
 
 
+def publish_many(df: DataFrame, root: str, version_col: str, versions: list[int]) -> None:
+    """Write several versions of the table at ``root`` in one job.
+
+    ``version_col`` holds each row's version number; the rows of version ``v``
+    land in ``version_path(root, v)`` without that column.  The job's commit
+    makes every folder appear at once, still without a completion marker;
+    the markers are then written in ascending order, so readers see the
+    versions become complete one by one, oldest first, exactly as if they had
+    been published one after another.  A version with no rows still gets its
+    (empty) folder and marker.
+    """
+    spark = df.sparkSession
+    tag = VERSION_PREFIX.rstrip("=")
+    if tag in df.columns and tag != version_col:
+        raise ValueError(f"column {tag!r} would clash with the version folders")
+    data = [c for c in df.columns if c != version_col]
+    (df.select(*data, F.lpad(F.col(version_col).cast("string"), 8, "0").alias(tag))
+       .write.mode("append").partitionBy(tag).parquet(root))
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, root)
+    for v in sorted(versions):
+        folder = jvm.org.apache.hadoop.fs.Path(p, f"{tag}={v:08d}")
+        fs.mkdirs(folder)
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False).close()
+
+
 def read_latest(spark: SparkSession, root: str, schema: StructType,
                 initial: str | None = None) -> DataFrame:
     """Newest complete version at ``root``; ``initial`` (a plain Parquet path) if none."""
