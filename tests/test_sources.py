@@ -77,3 +77,21 @@ def test_stream_ingests_jsonl_files_once(spark, tmp_path):
     dead = store.dead_letters().collect()
     assert [(r["raw_message"], r["reason"]) for r in dead] == [("{broken", "malformed_json")]
     assert sum(r["messages"] for r in batch_outcomes(spark, store).collect()) == 7
+
+
+def test_publish_many_writes_each_version_complete(spark, tmp_path):
+    root = str(tmp_path / "table")
+    snapshots.publish(spark.createDataFrame([(1, "a")], "k long, x string"), root, 5)
+    rows = spark.createDataFrame([(1, "b", 10), (2, "c", 10), (1, "d", 12)], "k long, x string, ver int")
+    snapshots.publish_many(rows, root, "ver", [10, 11, 12])
+    assert snapshots.complete_versions(spark, root) == [5, 10, 11, 12]
+    schema = "k long, x string"
+
+    def version(v):
+        return sorted(tuple(r) for r in spark.read.schema(schema).parquet(snapshots.version_path(root, v)).collect())
+
+    assert version(5) == [(1, "a")]
+    assert version(10) == [(1, "b"), (2, "c")]
+    assert version(11) == []
+    assert version(12) == [(1, "d")]
+    assert sorted(tuple(r) for r in snapshots.read_latest(spark, root, rows.drop("ver").schema).collect()) == [(1, "d")]
