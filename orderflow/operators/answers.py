@@ -49,24 +49,33 @@ def grounded_answers(questions: DataFrame, runbooks: DataFrame, keys: list[str],
     ``questions`` holds ``keys`` (unique per question, NULLs allowed) and
     ``question_col``.  The keys travel packed in one struct, which is never
     NULL, so every join and grouping on it is NULL-safe.  Question words
-    meet step words in an equi-join on the word, so no question is paired
-    with every step.  A question sharing no word with any runbook keeps
+    meet per-document word counts in an equi-join on the word, so a question
+    is paired with each document sharing a word, never with every step; step
+    scores are computed only inside the chosen document.  A question sharing no word with any runbook keeps
     NULL citations and the answer ``NO_ANSWER``.
     """
     q = questions.select(F.struct(*keys).alias("_q"), question_col)
     q_terms = q.select("_q", F.explode(terms(F.col(question_col))).alias("term"))
-    hits = (q_terms.join(step_terms(runbooks), "term")
-                   .groupBy("_q", "doc_id", "title", "updated_at", "line_no", "text")
-                   .agg(F.sum("weight").alias("score"), F.sort_array(F.collect_set("term")).alias("terms")))
-    best_doc = (hits.groupBy("_q", "doc_id", "title", "updated_at").agg(F.sum("score").alias("doc_score"))
+    st = step_terms(runbooks)
+    # Terms are distinct per step, so a document's score is the sum over the
+    # question's words of weight x the number of its steps holding the word:
+    # questions meet one row per (word, document), not one per step.
+    doc_terms = (st.groupBy("term", "doc_id", "title", "updated_at")
+                   .agg((F.first("weight") * F.count(F.lit(1))).alias("_w")))
+    best_doc = (q_terms.join(doc_terms, "term")
+                    .groupBy("_q", "doc_id", "title", "updated_at").agg(F.sum("_w").alias("doc_score"))
                     .groupBy("_q")
                     .agg(F.max_by(F.struct("doc_id", "title", "doc_score"),
                                   F.struct("doc_score", "updated_at", "doc_id")).alias("_best"))
                     .select("_q", F.col("_best.doc_id").alias("doc_id"), F.col("_best.title").alias("title"),
                             F.col("_best.doc_score").alias("score")))
+    # Step scores are only needed within each question's chosen document.
+    hits = (q_terms.join(best_doc.select("_q", "doc_id"), "_q")
+                   .join(st, ["term", "doc_id"])
+                   .groupBy("_q", "doc_id", "line_no", "text")
+                   .agg(F.sum("weight").alias("score"), F.sort_array(F.collect_set("term")).alias("terms")))
     rank = F.row_number().over(Window.partitionBy("_q").orderBy(F.desc("score"), F.asc("line_no")))
-    cited = (hits.join(best_doc.select("_q", "doc_id"), ["_q", "doc_id"])
-                 .withColumn("_rank", rank).where(F.col("_rank") <= steps)
+    cited = (hits.withColumn("_rank", rank).where(F.col("_rank") <= steps)
                  .groupBy("_q")
                  .agg(F.sort_array(F.collect_list(F.struct("line_no", "text", "terms"))).alias("_steps")))
     answer = F.array_join(F.transform(F.col("_steps"), lambda s: F.format_string("[%d] %s", s["line_no"], s["text"])),
