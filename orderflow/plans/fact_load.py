@@ -128,23 +128,74 @@ def _replay_days(orders: DataFrame, shipments: DataFrame, fact_root: str, initia
     current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
     daily = daily_lead_times(orders, shipments, first_day, n_days, days).checkpoint(eager=True)
     check_unique(daily, ["day_index", "order_id"])
+    states = chained_states(current, daily, first_day, stamp_offset).select(
+        "order_id", *COMPARED, "day_index", "loaded_at",
+        F.coalesce(F.col("_next_day"), F.lit(n_days)).alias("_until"))
+    first_current = F.greatest(F.col("day_index"), F.lit(0))
+    per_day = (states.where(first_current < F.col("_until"))
+               .select(*schemas.LEAD_TIME_FACT.fieldNames(),
+                       F.explode(F.sequence(first_current, F.col("_until") - 1)).alias("_day")))
+    versions = [next_attempt(spark, fact_root, first_slot + r) for r in range(n_days)]
+    version_of = F.element_at(F.array(*[F.lit(v) for v in versions]), F.col("_day") + 1)
+    snapshots.publish_many(per_day.select(*schemas.LEAD_TIME_FACT.fieldNames(), version_of.alias("_version")),
+                           fact_root, "_version", versions)
+
+
+def chained_states(current: DataFrame, daily: DataFrame, first_day: datetime,
+                   stamp_offset: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Each order's rows through a chain of daily loads, with what each load did to it.
+
+    ``current`` is the fact before the first load; ``daily`` holds the loads'
+    source rows tagged ``day_index`` (day 0 is ``first_day``, stamped
+    ``stamp_offset`` later).  The stored row gets day_index -1.  Rows of one
+    order (at most one per day, a bounded group) are ordered by day in one
+    window keyed on order_id.  Output: order_id, the compared columns,
+    day_index, loaded_at (the stamp of the last change up to that row, so
+    the stored row keeps its own), ``_new`` (no earlier row: an insert),
+    ``_changed`` (differs from the row before, or new) and ``_next_day``
+    (day of the order's next row, NULL when none).
+    """
     stamp = ntz(first_day + stamp_offset) + F.make_dt_interval(F.col("day_index"))
     steps = (current.select("order_id", F.lit(-1).alias("day_index"), *COMPARED, "loaded_at")
              .unionByName(daily.select("order_id", "day_index", *COMPARED, stamp.alias("loaded_at"))))
     by_day = Window.partitionBy("order_id").orderBy("day_index")
     value = F.struct(*COMPARED)
-    is_change = ~value.eqNullSafe(F.lag(value).over(by_day))
+    before = F.lag(value).over(by_day)
+    is_change = ~value.eqNullSafe(before)
     # The stored row counts as a change too, so it keeps its own loaded_at.
-    states = steps.select(
+    return steps.select(
         "order_id", *COMPARED, "day_index",
         F.last(F.when(is_change, F.col("loaded_at")), ignorenulls=True).over(
             by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("loaded_at"),
-        F.coalesce(F.lead("day_index").over(by_day), F.lit(n_days)).alias("_until"))
-    first_current = F.greatest(F.col("day_index"), F.lit(0))
-    per_day = (states.where(first_current < F.col("_until"))
-               .select(*schemas.LEAD_TIME_FACT.fieldNames(),
-                       F.explode(F.sequence(first_current, F.col("_until") - 1)).alias("_day")))
-    versions = [next_attempt(spark, fact_root, first_slot + r) for r in range(n_days)]
-    version_of = F.element_at(F.array(*[F.lit(v) for v in versions]), F.col("_day") + 1)
-    snapshots.publish_many(per_day.select(*schemas.LEAD_TIME_FACT.fieldNames(), version_of.alias("_version")),
-                           fact_root, "_version", versions)
+        before.isNull().alias("_new"), is_change.alias("_changed"),
+        F.lead("day_index").over(by_day).alias("_next_day"))
+
+
+def daily_changes(orders: DataFrame, shipments: DataFrame, initial_fact: DataFrame, first_day: datetime,
+                  last_day: datetime, days: int = 30) -> DataFrame:
+    """What each load of a daily chain from ``initial_fact`` does, counted per day.
+
+    One row per day (as_of) with the orders the load inserts, updates and
+    leaves unchanged, and the stored orders it does not touch (retained).
+    The counts come from ``chained_states``, so the chain is never run load
+    by load; the fact size before each day is the stored size plus the
+    earlier days' inserts, a running sum over one row per day.
+    """
+    spark: SparkSession = orders.sparkSession
+    n_days = (last_day - first_day).days + 1
+    daily = daily_lead_times(orders, shipments, first_day, n_days, days)
+    st = chained_states(initial_fact, daily, first_day)
+    per_day = st.groupBy("day_index").agg(
+        F.count(F.when(F.col("_new"), 1)).alias("inserted"),
+        F.count(F.when(~F.col("_new") & F.col("_changed"), 1)).alias("updated"),
+        F.count(F.when(~F.col("_new") & ~F.col("_changed"), 1)).alias("unchanged"))
+    spine = spark.range(-1, n_days).select(F.col("id").cast("int").alias("day_index"))
+    counts = spine.join(per_day, "day_index", "left").na.fill(0, ["inserted", "updated", "unchanged"])
+    earlier = Window.orderBy("day_index").rowsBetween(Window.unboundedPreceding, -1)
+    # Day -1 is the stored fact itself: its rows all count as inserted.
+    size_before = F.coalesce(F.sum("inserted").over(earlier), F.lit(0))
+    return (counts.withColumn("retained", size_before - F.col("updated") - F.col("unchanged"))
+                  .where(F.col("day_index") >= 0)
+                  .select((ntz(first_day) + F.make_dt_interval(F.col("day_index"))).alias("as_of"),
+                          "inserted", "updated", "unchanged", "retained")
+                  .orderBy("as_of"))

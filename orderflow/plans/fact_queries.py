@@ -110,6 +110,16 @@ def lead_time_fact_replay(spark: SparkSession, root: str) -> DataFrame:
                                   f"{root}/lead_time_fact.parquet", REPLAY_FIRST, REPLAY_LAST)
 
 
+def backfill_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the November backfill: orders inserted, updated, unchanged and retained.
+
+    The change log of the daily chain of loads from the stored fact, the
+    counts a run prints after each load, computed without running the loads.
+    """
+    orders, ships, fact = _inputs(spark, root, "shop_orders", "shipments", "lead_time_fact")
+    return fact_load.daily_changes(orders, ships, fact, REPLAY_FIRST, REPLAY_LAST)
+
+
 def read_latest_fact(spark: SparkSession, root: str) -> DataFrame:
     """Run a load into a fresh fact folder, then read the newest complete snapshot."""
     orders, ships = _inputs(spark, root, "shop_orders", "shipments")
