@@ -101,3 +101,30 @@ def test_backlog(spark, data_root):
     assert new and not new & held
     final = eq.event_ingest_with_backlog(spark, root)
     assert final.count() == final.select("message_id").distinct().count()
+
+
+def test_lookup_paths_agree(spark, feed):
+    """The broadcast lookups used for counted, small batches and the shuffled
+    ones used beyond the size limit give the same rows."""
+    from pyspark.sql import functions as F
+
+    from orderflow.operators import events as ev
+
+    root, parsed, stored = feed
+    cands = eq.dedup_messages(spark, root)
+    fixed = spark.read.parquet(f"{root}/order_events.parquet")
+    n = cands.count()
+    small = {r["message_id"] for r in ev.insert_if_absent(cands, fixed, candidate_rows=n).collect()}
+    large = {r["message_id"] for r in ev.insert_if_absent(cands, fixed).collect()}
+    assert small == large == {m for m in winners(parsed) if m not in stored}
+    # Earlier appended copies of every third new id: those shifted a day
+    # later lose to the candidate, those shifted a day earlier win.
+    shift = F.when(F.xxhash64("message_id") % 2 == 0, F.lit(1)).otherwise(F.lit(-1))
+    new_ids = ev.insert_if_absent(cands, fixed).where(F.xxhash64("message_id") % 3 == 0)
+    appended = new_ids.withColumn("occurred_at", F.col("occurred_at") + F.make_dt_interval(shift))
+    a = {r["message_id"] for r in ev.new_or_better(cands, fixed, appended, candidate_rows=n).collect()}
+    b = {r["message_id"] for r in ev.new_or_better(cands, fixed, appended).collect()}
+    later = {r["message_id"] for r in appended.collect()
+             if r["occurred_at"] > winners(parsed)[r["message_id"]]["occurred_at"]}
+    held = {r["message_id"] for r in appended.collect()}
+    assert a == b == (small - held) | later
