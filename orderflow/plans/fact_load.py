@@ -171,9 +171,9 @@ def chained_states(current: DataFrame, daily: DataFrame, first_day: datetime,
         F.lead("day_index").over(by_day).alias("_next_day"))
 
 
-def daily_changes(orders: DataFrame, shipments: DataFrame, initial_fact: DataFrame, first_day: datetime,
+def daily_changes(orders: DataFrame, shipments: DataFrame, stored_fact: DataFrame, first_day: datetime,
                   last_day: datetime, days: int = 30) -> DataFrame:
-    """What each load of a daily chain from ``initial_fact`` does, counted per day.
+    """What each load of a daily chain from ``stored_fact`` does, counted per day.
 
     One row per day (as_of) with the orders the load inserts, updates and
     leaves unchanged, and the stored orders it does not touch (retained).
@@ -184,7 +184,7 @@ def daily_changes(orders: DataFrame, shipments: DataFrame, initial_fact: DataFra
     spark: SparkSession = orders.sparkSession
     n_days = (last_day - first_day).days + 1
     daily = daily_lead_times(orders, shipments, first_day, n_days, days)
-    st = chained_states(initial_fact, daily, first_day)
+    st = chained_states(stored_fact, daily, first_day)
     per_day = st.groupBy("day_index").agg(
         F.count(F.when(F.col("_new"), 1)).alias("inserted"),
         F.count(F.when(~F.col("_new") & F.col("_changed"), 1)).alias("updated"),
