@@ -128,3 +128,30 @@ def test_lookup_paths_agree(spark, feed):
              if r["occurred_at"] > winners(parsed)[r["message_id"]]["occurred_at"]}
     held = {r["message_id"] for r in appended.collect()}
     assert a == b == (small - held) | later
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_new_or_better_compares_with_the_best_appended_copy(spark, small):
+    """An id appended twice already (the later copy better) is replaced only by
+    a candidate better than both, and then once."""
+    from datetime import datetime
+
+    from orderflow import schemas
+    from orderflow.operators import events as ev
+
+    # Made-up events of one message id, as three deliveries would bring them.
+    def ev_row(day, raw, event_id=None):
+        return (event_id, "m-1", 7, "PAID", datetime(2025, 1, day), raw, datetime(2025, 2, 1))
+
+    appended = spark.createDataFrame([ev_row(5, "a", 1), ev_row(3, "b", 2)], schemas.ORDER_EVENTS)
+    fixed = spark.createDataFrame([], schemas.ORDER_EVENTS)
+    fields = ["message_id", "order_id", "event_type", "occurred_at", "raw_message"]
+
+    def run(day):
+        cands = spark.createDataFrame([ev_row(day, "c")], schemas.ORDER_EVENTS).select(*fields)
+        got = ev.new_or_better(cands, fixed, appended, candidate_rows=1 if small else None)
+        return [r["occurred_at"].day for r in got.collect()]
+
+    assert run(4) == []
+    assert run(6) == []
+    assert run(2) == [2]
