@@ -1,8 +1,9 @@
 """Toxic passages as maximal scoring segments of word log-odds.
 
-Every word gets the log-odds of the toxic against the other labelled texts,
+Every word gets the log-odds of standing in toxic against other labelled texts,
 smoothed by a Dirichlet prior in proportion to the word's share of all of them,
-less a small cost per word.  Toxic passages are the text's maximal scoring
+less a small cost per word.  Word beginnings are counted like words, so unseen
+forms of a known word score too.  Toxic passages are the text's maximal scoring
 segments, found in one pass (Ruzzo and Tompa).  Extreme-value statistics
 (Karlin and Altschul) say how surprising a segment's score is in a text of
 that length; the surprises of a text's passages add up to its evidence, and
@@ -28,29 +29,56 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Words of the prior, and a floor for words that the corpus hardly has.
 PRIOR_WORDS, PRIOR_FLOOR = 2000.0, 0.05
 COST = 0.02
+#: Log-odds below this come from how long or in what language the texts are, not from what they say.
+LEAST_ODDS = 1.5
 BINS_PER_UNIT, TOP_BIN = 4, 400
 
 
+class _WordScores(dict):
+    """Scores of words by the beginning that says most about them; 0 for words that say nothing."""
+
+    def __init__(self, stems: dict[str, tuple[float, float]]):
+        super().__init__()
+        self.stems = stems
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > 400_000:
+            self.clear()
+        known = [self.stems[stem] for stem in beginnings(word) if stem in self.stems]
+        score = self[word] = max(known, key=lambda found: abs(found[0]))[1] - COST if known else 0.0
+        return score
+
+
+def beginnings(word: str) -> set[str]:
+    """The word and its first 4 to 8 letters."""
+    return {word, *(word[:n] for n in range(4, min(len(word), 9)))}
+
+
 @dataclass
 class ToxicityModel:
-    """Word scores, the two extreme-value parameters and the calibration."""
+    """Word beginnings with their surprise and log-odds, the two extreme-value parameters and the calibration."""
 
-    weights: dict[str, float] = field(default_factory=dict)
+    stems: dict[str, tuple[float, float]] = field(default_factory=dict)
     decay: float = 1.0
     rate: float = 1.0
     probability: list[float] = field(default_factory=lambda: [0.0])
 
-    def segments(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words and the maximal scoring segments as (first word, end, score)."""
+    def __post_init__(self):
+        self.weights = _WordScores(self.stems)
+
+    def __reduce__(self):
+        return ToxicityModel, (self.stems, self.decay, self.rate, self.probability)
+
+    def scored(self, text: str | None) -> tuple[int, list[tuple[int, float]]]:
+        """Number of words, and (place, score) of those that say something."""
         words = _WORD.findall((text or "").lower())
-        weights = self.weights
-        scored = [(at, weights[word]) for at, word in enumerate(words) if word in weights]
-        return len(words), maximal_segments(scored)
+        scored = [(at, score) for at, score in enumerate(map(self.weights.__getitem__, words)) if score]
+        return len(words), scored
 
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
         """Segments that score beyond what chance gives in a text of this length, as (first word, end, surprise)."""
-        size, found = self.segments(text)
-        chance = math.log(self.rate * size + 1)
+        size, scored = self.scored(text)
+        found, chance = maximal_segments(scored), math.log(self.rate * size + 1)
         return [(first, end, self.decay * score - chance) for first, end, score in found if self.decay * score > chance]
 
     def evidence(self, text: str | None) -> float:
@@ -95,20 +123,24 @@ def maximal_segments(scored: list[tuple[int, float]]) -> list[tuple[int, int, fl
     return [(first, end, after - before) for first, end, before, after, _ in stack]
 
 
-def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts with each word beginning; how often one text repeats a word says little about its label."""
     counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
-    for frame in frames:
-        for text, toxic in zip(frame["text"], frame["toxic"]):
-            counts[bool(toxic)].update(_WORD.findall((text or "").lower()))
-        if sum(map(len, counts.values())) > 500_000:
-            yield from _as_frames(counts)
-    yield from _as_frames(counts)
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            words = set(_WORD.findall((text.as_py() or "").lower()))
+            counts[toxic].update(set().union(*map(beginnings, words)))
+            if len(counts[toxic]) > 200_000:
+                yield _as_batch(toxic, counts[toxic])
+    for toxic, words in counts.items():
+        yield _as_batch(toxic, words)
 
 
-def _as_frames(counts: dict[bool, Counter]) -> Iterator[pd.DataFrame]:
-    for toxic, words in counts.items():
-        yield pd.DataFrame({"word": list(words.keys()), "toxic": float(toxic), "n": list(words.values())})
-        words.clear()
+def _as_batch(toxic: bool, words: Counter) -> pa.RecordBatch:
+    batch = pa.RecordBatch.from_pydict({"word": pa.array(words.keys(), pa.string()), "toxic": pa.array([float(toxic)] * len(words), pa.float64()),
+                                        "n": pa.array(words.values(), pa.int64())})
+    words.clear()
+    return batch
 
 
 def _decay(shares: list[tuple[float, float]]) -> float:
@@ -125,15 +157,15 @@ def _decay(shares: list[tuple[float, float]]) -> float:
     return high
 
 
-def train_toxicity(labelled: DataFrame, max_words: int = 100_000, surprise: float = 3.0) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, max_words: int = 100_000, surprise: float = 5.0) -> ToxicityModel:
     """Fit the model on all rows of ``labelled`` (text, toxic 0/1; rows without a label are left out).
 
-    Only words whose log-odds differ from 0 by more than ``surprise`` standard
-    deviations score; of these the ``max_words`` with the largest deviation are
+    Only words whose shares differ by more than ``surprise`` standard deviations
+    score; of these the ``max_words`` with the largest deviation are
     kept, which bounds the model.  Without any toxic row every score is 0.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select(F.col("text").cast("string").alias("text"), (F.col("toxic") > 0).alias("toxic"))
-    counts = materialize(rows.mapInPandas(_word_counts, "word string, toxic double, n long").groupBy("word").agg(
+    counts = materialize(rows.mapInArrow(_word_counts, "word string, toxic double, n long").groupBy("word").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")), "word-counts")
     total = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("words")).first()
     if not total["bad"] or not total["good"]:
@@ -141,20 +173,31 @@ def train_toxicity(labelled: DataFrame, max_words: int = 100_000, surprise: floa
     prior = PRIOR_WORDS * (F.col("bad") + F.col("good")) / (total["bad"] + total["good"]) + PRIOR_FLOOR
     weight = PRIOR_WORDS + PRIOR_FLOOR * total["words"]
     odds = lambda n, size: F.log((F.col(n) + F.col("prior")) / (size + weight - F.col(n) - F.col("prior")))
+    # Likelihood ratio of the word's own shares against one share in both: it holds for words that one side lacks, too.
+    together = (F.col("bad") + F.col("good")) / (total["bad"] + total["good"])
+    against_chance = lambda n, size: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (size * together))).otherwise(0.0)
     chosen = (counts.withColumn("prior", prior).withColumn("odds", odds("bad", total["bad"]) - odds("good", total["good"]))
-              .withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("bad") + F.col("prior")) + 1 / (F.col("good") + F.col("prior"))))
-              .where(F.abs("z") > surprise).orderBy(F.desc(F.abs("z")), "word").limit(max_words).select("word", "odds", "good").collect())
-    model = ToxicityModel({row["word"]: row["odds"] - COST for row in chosen})
-    shares = [(row["good"] / total["good"], row["odds"] - COST) for row in chosen]
-    model.decay = _decay([*shares, (1 - sum(share for share, _ in shares), -COST)])
-
-    # The rate of chance segments, from the best segment of each text that isn't toxic.
-    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+              .withColumn("z", F.signum("odds") * F.sqrt(2 * (against_chance("bad", total["bad"]) + against_chance("good", total["good"]))))
+              .where((F.abs("z") > surprise) & (F.abs("odds") > LEAST_ODDS)).orderBy(F.desc(F.abs("z")), "word").limit(max_words).select("word", "z", "odds").collect())
+    model = ToxicityModel({row["word"]: (row["z"], row["odds"]) for row in chosen})
+
+    # How words score in texts that aren't toxic, and how high these texts' best segments get, both by tenths.
+    def chance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
         for frame in frames:
-            found = [(size, max((score for *_, score in parts), default=0.0)) for size, parts in map(model.segments, frame["text"])]
-            yield pd.DataFrame({"n": 1.0, "expected": [size * math.exp(-model.decay * score) for size, score in found]})
-    chance = rows.where("not toxic").mapInPandas(best, "n double, expected double").agg(F.sum("n"), F.sum("expected")).first()
-    model.rate = chance[0] / max(chance[1], 1e-9)
+            for size, scored in map(model.scored, frame["text"]):
+                best = max((score for *_, score in maximal_segments(scored)), default=0.0)
+                seen.update([("texts", 0.0)])
+                seen["best", round(best, 1)] += size
+                seen["word", -COST] += size - len(scored)
+                seen.update(("word", round(score, 1)) for _, score in scored)
+        yield pd.DataFrame([(what, score, n) for (what, score), n in seen.items()], columns=["what", "score", "n"]).astype({"score": float, "n": float})
+    found = rows.where("not toxic").mapInPandas(chance, "what string, score double, n double").groupBy("what", "score").agg(F.sum("n").alias("n")).collect()
+    of = lambda what: [(row["n"], row["score"]) for row in found if row["what"] == what]
+    words = sum(n for n, _ in of("word"))
+    model.decay = _decay([(n / max(words, 1), score) for n, score in of("word")])
+    expected = sum(n * math.exp(-model.decay * score) for n, score in of("best"))
+    model.rate = of("texts")[0][0] / max(expected, 1e-9)
 
     def binned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
