@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of rare languages until the languages' shares are met; none is dropped for it."""
-    return mix(docs, jobs.language_samples(spark, sf_dir), jobs.LANGUAGE_TARGETS)
+    return mix(docs, jobs.language_samples(spark, sf_dir), jobs.LANGUAGE_TARGETS, least=1.0)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,13 +56,14 @@ def add_degrees(docs: DataFrame, model: dict[str, list[float]]) -> DataFrame:
         "degrees", F.transform("odds", lambda x: x / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))).drop("fits", "odds")
 
 
-def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None, tolerance: float = 0.002, max_steps: int = 60) -> list[list[float]]:
+def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None, least: float = 0.0,
+              tolerance: float = 0.002, max_steps: int = 60) -> list[list[float]]:
     """Projected gradient steps for the rates of all documents, from a rate of 1.
 
     Minimises the squared differences between the domains' expected tokens and
     ``shares`` of ``budget``, each relative to its target.  A step moves every
     rate by the mean, over the document's domains, of one number per domain, and
-    keeps it from falling below 0.  So the list of these numbers says all about
+    keeps it from falling below ``least``.  So the list of these numbers says all about
     the rates, and :func:`rate` recomputes them anywhere.  Without a budget, it
     is large enough that no domain has to lose tokens.
     """
@@ -79,16 +80,16 @@ def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None
     steps: list[list[float]] = []
     while len(steps) < max_steps and max(abs(total - target) / budget for total, target in zip(totals, targets)) > tolerance:
         steps.append([(target - total) / target / size for total, target in zip(totals, targets)])
-        now = sized.select("n_tokens", "degrees", rate(steps).alias("rate")).agg(*[F.sum(F.col("n_tokens") * degree[k] * F.col("rate")) for k in count]).first()
+        now = sized.select("n_tokens", "degrees", rate(steps, least).alias("rate")).agg(*[F.sum(F.col("n_tokens") * degree[k] * F.col("rate")) for k in count]).first()
         totals = list(now)
     return steps
 
 
-def rate(steps: list[list[float]]) -> Column:
+def rate(steps: list[list[float]], least: float = 0.0) -> Column:
     """A document's rate after the given steps, from its ``degrees``."""
     out = F.lit(1.0)
     for step in steps:
-        out = F.greatest(F.lit(0.0), out + sum((F.get("degrees", F.lit(k)) * x for k, x in enumerate(step[1:], 1)), F.get("degrees", F.lit(0)) * step[0]))
+        out = F.greatest(F.lit(float(least)), out + sum((F.get("degrees", F.lit(k)) * x for k, x in enumerate(step[1:], 1)), F.get("degrees", F.lit(0)) * step[0]))
     return out
 
 
@@ -107,17 +108,19 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     return sized.select("doc_id", "n_tokens", F.map_from_arrays(names, "degrees").alias("degrees"), rate(steps).alias("rate"))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float | None = None, least: float = 0.0) -> DataFrame:
     """Repeat or drop documents by their rates (see :func:`mixing_rates`); same columns.
 
+    With a ``least`` rate of 1, documents are only repeated and none is dropped.
+
     A rate of 2.3 gives two copies, and a third for 3 of 10 documents, chosen by
     a hash of doc_id and text.
     """
     model = train_domains(labelled, list(targets))
     text = docs.select(F.col("text").cast("string").alias("text"))
-    steps = fit_steps(materialize(add_degrees(text, model).drop("text"), "domain-degrees"), list(targets.values()), budget)
+    steps = fit_steps(materialize(add_degrees(text, model).drop("text"), "domain-degrees"), list(targets.values()), budget, least)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", "text"), F.lit(2**30)) / 2**30
     row = F.struct(*docs.columns)
     sized = add_degrees(docs.select(row.alias("row"), F.col("text").cast("string").alias("text"), chance.alias("chance")), model)
-    copies = F.floor(rate(steps) + F.col("chance")).cast("int")
+    copies = F.floor(rate(steps, least) + F.col("chance")).cast("int")
     return sized.select("row", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).select("row.*")
