@@ -22,18 +22,18 @@ _DOUBLE_SPACE = re.compile(r"\s\s|\0")
 class _Pieces(dict):
     """Ids of text pieces as bytes, remembered for as long as they fit into ``limit`` entries."""
 
-    def __init__(self, tokenizer, dtype: str, limit: int = 500_000):
+    def __init__(self, tokenizer, dtype: str, special: list[str], limit: int = 1_000_000):
         super().__init__()
-        self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
+        self.tokenizer, self.dtype, self.special, self.limit = tokenizer, dtype, special, limit
         self.cut, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if piece.strip(" ").isalpha():
-            ids = [token.id for word, _ in self.cut(piece) for token in self.model(word)]
-        else:  # may hold a special token
+        if any(token in piece for token in self.special):
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = [token.id for word, _ in self.cut(piece) for token in self.model(word)]
         value = self[piece] = np.array(ids, self.dtype).tobytes()
         return value
 
@@ -66,7 +66,7 @@ class TextEncoder:
             cut = parts["pre_tokenizer"] or {}
             if parts["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space") and all(
                     not re.search(r"[\s,.]", token["content"]) and not token["lstrip"] and not token["rstrip"] for token in parts["added_tokens"]):
-                self.pieces = _Pieces(tokenizer, self.dtype)
+                self.pieces = _Pieces(tokenizer, self.dtype, [token["content"] for token in parts["added_tokens"]])
 
     def encode(self, text: str | None) -> bytes:
         """The whole text's ids as little-endian integers of type ``dtype``; null counts as empty."""
