@@ -4,7 +4,7 @@ A file is an Arrow IPC stream without compression, so a reader can map it into
 memory and reach any sequence without copying.  Its columns:
 
 - ``tokens``: fixed-size list of ids, two bytes each where the vocabulary allows;
-- ``mask``: fixed-size list of the same length, 1 where ``tokens`` holds an id, 0 for padding;
+- ``mask``: fixed-size list of as many bits, set where ``tokens`` holds an id and not padding;
 - ``documents``: the documents that start in this sequence, with the offset of their first id.
 
 Documents follow each other without gaps, in ascending doc_id order within a
@@ -35,7 +35,7 @@ def file_schema(length: int, dtype: str) -> pa.Schema:
     """Schema of the token files for sequences of ``length`` ids."""
     ids = pa.from_numpy_dtype(np.dtype(dtype))
     starts = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32())]))
-    return pa.schema([("tokens", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", starts)])
+    return pa.schema([("tokens", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", starts)])
 
 
 class _FileWriter:
@@ -56,8 +56,7 @@ class _FileWriter:
     def flush(self, sequences: int) -> None:
         ids, size = np.concatenate([*self.ids, np.zeros(0, self.dtype)]), sequences * self.length
         now, rest = ids[:size], ids[size:]
-        mask = np.zeros(size, np.uint8)
-        mask[:len(now)] = 1
+        mask = np.arange(size) < len(now)
         now = np.concatenate([now, np.zeros(size - len(now), self.dtype)])
         documents = [[] for _ in range(sequences)]
         for doc_id, at in self.starts:
@@ -122,7 +121,7 @@ def read_documents(source) -> Iterator[tuple[int | None, np.ndarray]]:
     open_id, parts, started = None, [], False
     for batch in pa.ipc.open_stream(source):
         length = batch.schema.field("tokens").type.list_size
-        ids = batch["tokens"].flatten().to_numpy()[:int(batch["mask"].flatten().to_numpy().sum())]
+        ids = batch["tokens"].flatten().to_numpy()[:int(batch["mask"].flatten().true_count)]
         at = 0
         for sequence, documents in enumerate(batch["documents"].to_pylist()):
             for document in documents:
