@@ -31,6 +31,7 @@ NO_ID = 2**63 - 1
 
 _words = WordHashes()
 _PACKED = "bucket int, docs binary, counts binary, places binary, keys binary"
+_PACKED_ARROW = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("docs", "counts", "places", "keys"))])
 _PLACES = "doc long, places binary"
 
 
@@ -71,7 +72,7 @@ def _pack(bucket: np.ndarray, owner: np.ndarray, ids: np.ndarray, places: np.nda
         first = np.flatnonzero(np.diff(own, prepend=-1))
         rows.append((int(number), ids[own[first]].tobytes(), np.diff(first, append=len(own)).astype(np.uint32).tobytes(), places[start:end].tobytes(), keys[start:end].tobytes()))
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], ["bucket", "docs", "counts", "places", "keys"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED_ARROW.types)], schema=_PACKED_ARROW)
 
 
 def _unpack(table: pa.Table, key: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,12 +80,21 @@ def _unpack(table: pa.Table, key: np.dtype) -> tuple[np.ndarray, np.ndarray, np.
     return np.repeat(docs, counts), places, keys
 
 
-def _as_places(docs: np.ndarray, places: np.ndarray) -> pa.Table:
+def _home(buckets: int, docs: np.ndarray, places: np.ndarray) -> pa.Table:
+    """Pack places by a bucket of their document, to bring a document's places together."""
+    order = np.argsort(docs, kind="stable")
+    ids, owner = np.unique(docs[order], return_inverse=True)
+    homes = _mix(ids.astype(np.uint64), np.uint64(1)) % np.uint64(buckets)
+    return pa.Table.from_batches(_pack(homes[owner], owner, ids, places[order], np.zeros(len(order), np.uint8)), _PACKED_ARROW)
+
+
+def _by_document(table: pa.Table) -> pa.Table:
     """One row per document with its places."""
+    docs, places, _ = _unpack(table, np.uint8)
     order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    ids, starts = np.unique(docs, return_index=True)
-    return pa.table([pa.array(ids, pa.int64()), pa.array([part.tobytes() for part in np.split(places, starts[1:])] if len(ids) else [], pa.binary())], ["doc", "places"])
+    ids, starts = np.unique(docs[order], return_index=True)
+    parts = np.split(places[order], starts[1:]) if len(ids) else []
+    return pa.table([pa.array(ids, pa.int64()), pa.array([part.tobytes() for part in parts], pa.binary())], ["doc", "places"])
 
 
 def _word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,14 +121,16 @@ def _probe(buckets: int):
     return run
 
 
-def _hits(table: pa.Table) -> pa.Table:
-    """Places whose run of words is a block of the index and stands in more than one place."""
-    docs, places, keys = _unpack(table, np.uint32)
-    order = np.argsort(keys)
-    group = np.cumsum(np.diff(keys[order] >> 1, prepend=keys[order][:1] >> 1) != 0)
-    size, blocks = np.bincount(group), np.bincount(group, weights=keys[order] & 1)
-    hit = order[((size > 1) & (blocks > 0))[group]]
-    return _as_places(docs[hit], places[hit])
+def _hits(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Places whose run of words is a block of the index and stands in more than one place."""
+        docs, places, keys = _unpack(table, np.uint32)
+        order = np.argsort(keys)
+        group = np.cumsum(np.diff(keys[order] >> 1, prepend=keys[order][:1] >> 1) != 0)
+        size, blocks = np.bincount(group), np.bincount(group, weights=keys[order] & 1)
+        hit = order[((size > 1) & (blocks > 0))[group]]
+        return _home(buckets, docs[hit], places[hit])
+    return run
 
 
 def _compare(buckets: int):
@@ -132,7 +144,7 @@ def _compare(buckets: int):
                 offsets = np.searchsorted(owner, np.arange(part.num_rows))
                 change = np.zeros(len(hashes) + 2, np.int64)
                 for offset, hits in zip(offsets, part["places"].to_pylist()):
-                    at = np.frombuffer(b"".join(hits), np.uint32).astype(np.int64)
+                    at = np.frombuffer(hits, np.uint32).astype(np.int64)
                     np.add.at(change, offset + np.maximum(at - (WINDOW - BLOCK), 0), 1)
                     np.add.at(change, offset + at + 1, -1)
                 near = np.cumsum(change)[:len(first)] > 0
@@ -142,17 +154,19 @@ def _compare(buckets: int):
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Windows whose words an earlier window already has."""
-    docs, places, keys = _unpack(table, np.uint64)
-    keys = keys.reshape(-1, 2)
-    order = np.lexsort((places, docs, keys[:, 1], keys[:, 0]))
-    keys, docs, places = keys[order], docs[order], places[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-    first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-    later = (docs != docs[first]) | (places != places[first])
-    return _as_places(docs[later], places[later])
+def _repeats(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Windows whose words an earlier window already has."""
+        docs, places, keys = _unpack(table, np.uint64)
+        keys = keys.reshape(-1, 2)
+        order = np.lexsort((places, docs, keys[:, 1], keys[:, 0]))
+        keys, docs, places = keys[order], docs[order], places[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+        later = (docs != docs[first]) | (places != places[first])
+        return _home(buckets, docs[later], places[later])
+    return run
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +177,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = words
             if repeats:
                 change = np.zeros(len(words) + WINDOW + 1, np.int64)
-                at = np.unique(np.frombuffer(b"".join(repeats), np.uint32)).astype(np.int64)
+                at = np.unique(np.frombuffer(repeats, np.uint32)).astype(np.int64)
                 at = at[at + WINDOW <= len(words)]
                 change[at] += 1
                 change[at + WINDOW] -= 1
@@ -189,8 +203,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.col("text").cast("string").alias("text"))
-    together = lambda places: places.groupBy("doc").agg(F.collect_list("places").alias("places"))
-    hits = materialize(texts.mapInArrow(_probe(buckets), _PACKED).groupBy("bucket").applyInArrow(_hits, _PLACES), "passage-hits")
-    repeats = materialize(texts.join(together(hits), "doc").mapInArrow(_compare(buckets), _PACKED).groupBy("bucket").applyInArrow(_repeats, _PLACES), "passage-repeats")
-    cleaned = texts.join(together(repeats), "doc", "left").mapInArrow(_remove, "doc long, n_words long, n_removed long, kept_text string")
+
+    def places(packed: DataFrame, choose) -> DataFrame:
+        """Choose places within each bucket of hashes, then bring them together by document."""
+        chosen = packed.groupBy("bucket").applyInArrow(choose(buckets), _PACKED)
+        return materialize(chosen.groupBy("bucket").applyInArrow(_by_document, _PLACES), "passage-places")
+
+    hits = places(texts.mapInArrow(_probe(buckets), _PACKED), _hits)
+    repeats = places(texts.join(hits, "doc").mapInArrow(_compare(buckets), _PACKED), _repeats)
+    cleaned = texts.join(repeats, "doc", "left").mapInArrow(_remove, "doc long, n_words long, n_removed long, kept_text string")
     return cleaned.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept_text")
