@@ -29,7 +29,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered for as long as they fit into ``limit`` entries."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

@@ -84,7 +84,7 @@ class TextEncoder:
             if parts["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space") and all(
                     not re.search(r"[\s,.]", token["content"]) and not token["lstrip"] and not token["rstrip"] for token in parts["added_tokens"]):
                 special = [token["content"] for token in parts["added_tokens"]]
-                self.plain = _Pieces(tokenizer, self.dtype, special, True, 1_000_000)
+                self.plain = _Pieces(tokenizer, self.dtype, special, True, 600_000)
                 self.pieces = _Pieces(tokenizer, self.dtype, special, False, 200_000)
 
     def encode(self, text: str | None) -> bytes:

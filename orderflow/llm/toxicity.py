@@ -42,7 +42,7 @@ class _WordScores(dict):
         self.stems = stems
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         known = [self.stems[stem] for stem in beginnings(word) if stem in self.stems]
         score = self[word] = max(known, key=lambda found: abs(found[0]))[1] - COST if known else 0.0
