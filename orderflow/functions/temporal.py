@@ -10,14 +10,16 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time accepted in messages: date, 'T', time with seconds, an
-# optional fraction, and an optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 date-times, with separators throughout or none in date and time:
+# seconds, their fraction and the offset (Z, +hh, +hhmm or +hh:mm) are optional.
+ISO_DATETIME_PATTERN = (r"^(?:\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:[.,]\d{1,9})?)?|\d{8}T\d{4}(?:\d{2}(?:[.,]\d{1,9})?)?)"
+                        r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$")
+_PARTS = r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?(\d{2})?(?:[.,](\d+))?(Z|[+-].*)?$"
 
 
 def utc_now() -> datetime:
-    """Current UTC time as a naive datetime, captured once by the caller."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """Current UTC time as a naive datetime in whole seconds, halves up; captured once by the caller."""
+    return (datetime.now(timezone.utc) + timedelta(milliseconds=500)).replace(tzinfo=None, microsecond=0)
 
 
 def ntz(ts: datetime | str) -> Column:
@@ -54,4 +56,6 @@ def parse_utc(text: Column) -> Column:
     The pattern guard rejects partial forms (``2025``, a date alone) that the
     lenient cast would accept.  Requires the session time zone to be UTC.
     """
-    return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(text))
+    seconds = F.regexp_replace(F.regexp_replace(text, _PARTS, "$1-$2-$3T$4:$5:$6.$7$8"), r"(T\d{2}:\d{2}:)\.", "$100.")
+    full = F.regexp_replace(seconds, r"\.(?=\D|$)", "")
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(full))

@@ -149,6 +149,10 @@ def lead_day_percentiles(lt: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def unshipped_orders(orders: DataFrame, shipments: DataFrame, as_of: datetime) -> DataFrame:
-    """Orders with no shipment at or before ``as_of`` (a left anti join)."""
-    shipped = shipments.where(F.col("shipped_at") <= ntz(as_of)).select("order_id")
+    """Orders with no shipment at or before ``as_of`` (a left anti join).
+
+    Shipments are reduced to one row per order first, so an order with very
+    many of them doesn't fill one task.
+    """
+    shipped = shipments.where(F.col("shipped_at") <= ntz(as_of)).select("order_id").distinct()
     return orders.join(shipped, "order_id", "left_anti").select("order_id", "ordered_at", "status")

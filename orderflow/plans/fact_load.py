@@ -52,13 +52,13 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
                         days: int = 30, version: int | None = None) -> DataFrame:
     """Run one load and return the newly published fact version.
 
-    ``as_of`` defaults to the current UTC time and ``now`` (the load stamp)
-    is captured once, before any action.  ``initial_fact`` is the plain
+    ``as_of`` and ``now`` (the load stamp) each default to the current UTC
+    time, which is taken once, before any action.  ``initial_fact`` is the plain
     Parquet path used while ``fact_root`` holds no version yet.
     """
     spark = orders.sparkSession
-    now = as_datetime(now, utc_now())
-    as_of = as_datetime(as_of, now)
+    clock = utc_now()
+    now, as_of = as_datetime(now, clock), as_datetime(as_of, clock)
     checkpoint_root(spark)
     # Materialised once: the key check, the size check and the upsert all
     # read the same rows, and the fact's plan no longer carries the window's.
@@ -69,15 +69,16 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
     return spark.read.schema(schemas.LEAD_TIME_FACT).parquet(snapshots.version_path(fact_root, v))
 
 
-ATTEMPTS_PER_SLOT = 100
+ATTEMPTS_PER_SLOT = 10**9
 
 
 def next_attempt(spark: SparkSession, root: str, slot: int) -> int | None:
     """Version number for the next attempt of step ``slot``; None when it already completed.
 
-    Slot ``k`` owns versions ``[k * 100, k * 100 + 99]``, one per attempt, so a
-    retried or replayed step never reuses a folder an interrupted attempt left
-    behind, and a completed step is skipped.
+    A version is the step times a thousand million plus the attempt, so no
+    number of failed attempts reaches the next step.  A retried or replayed
+    step never reuses a folder that an interrupted attempt left behind, and a
+    completed step is skipped.
     """
     span = range(slot * ATTEMPTS_PER_SLOT, (slot + 1) * ATTEMPTS_PER_SLOT)
     if any(v in span for v in snapshots.complete_versions(spark, root)):

@@ -35,8 +35,22 @@ class TransientWriteError(RuntimeError):
         self.code = code
 
 
+def error_codes(exc: BaseException) -> set[int]:
+    """Error numbers of an exception, and of the database errors among its Java causes."""
+    codes = {getattr(exc, "code", None)}
+    cause = getattr(exc, "java_exception", None) or getattr(exc, "_origin", None)
+    while cause is not None:
+        try:
+            codes.add(cause.getErrorCode())
+        except Exception:  # only database errors have a number
+            pass
+        cause = cause.getCause()
+    return {code for code in codes if isinstance(code, int)}
+
+
 def is_transient(exc: BaseException) -> bool:
-    return getattr(exc, "code", None) in TRANSIENT_ERROR_CODES
+    """Whether any of the error's numbers is one that a retry may mend."""
+    return bool(error_codes(exc) & set(TRANSIENT_ERROR_CODES))
 
 
 def with_retries(action: Callable[[], None], delays=RETRY_DELAYS,
@@ -69,16 +83,18 @@ def feed_rejects(parsed: DataFrame) -> DataFrame:
 
 def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: datetime,
                  write_events: Callable[[DataFrame, str], None] | None = None,
-                 retry_delays=RETRY_DELAYS, transient: Callable[[BaseException], bool] = is_transient) -> dict:
+                 retry_delays=RETRY_DELAYS, transient: Callable[[BaseException], bool] = is_transient,
+                 run_prefix: str | None = None) -> dict:
     """Ingest one batch of feed lines; returns bounded counts for monitoring.
 
     ``write_events(rows, label)`` must write ``rows`` (its row count is
     observed during that write).  The parsed batch is checkpointed once, so validation runs once and the
     counts, the dead letters and the new events all read the same rows.
     Each write attempt re-reads the event table, so a retried write never
-    stores a message twice.  An id held by the base table is never stored
-    again; an id appended by an earlier batch is stored again only when this
-    batch holds a better copy (the store then reads the better one).
+    stores a message twice.  An id that is stored already is never stored again.
+    Only the micro-batches of one stream, whose labels start with ``run_prefix``,
+    may replace each other's copies by better ones: where the stream cuts its
+    batches then makes no difference.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
@@ -94,8 +110,9 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     result = {}
 
     def attempt() -> None:
-        base, appended = store.base_events(), store.appended_events(exclude=label)
-        new = ev.new_or_better(candidates, base, appended, n_candidates)
+        appended = store.appended_events(exclude=label)
+        own, earlier = store.appended_events(exclude=label, run_prefix=run_prefix), store.events_before(run_prefix, exclude=label)
+        new = ev.new_or_better(candidates, earlier, own, n_candidates)
         # A superseded appended row always has a smaller id than its
         # replacement, so the raw rows give the same maximum as the table.
         start = max(store.base_max_id(), ev.next_id_start(appended))

@@ -86,7 +86,7 @@ def publish_many(df: DataFrame, root: str, version_col: str, versions: list[int]
     if tag in df.columns and tag != version_col:
         raise ValueError(f"column {tag!r} would clash with the version folders")
     data = [c for c in df.columns if c != version_col]
-    (df.select(*data, F.lpad(F.col(version_col).cast("string"), 8, "0").alias(tag))
+    (df.select(*data, F.format_string("%08d", F.col(version_col)).alias(tag))
        .write.mode("append").partitionBy(tag).parquet(root))
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, root)

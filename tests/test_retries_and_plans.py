@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderflow.plans import ingest
 from orderflow.plans import event_queries as eq
 from orderflow.plans import fact_queries as fq
 from orderflow.plans import log_queries as lq
@@ -48,3 +49,15 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, query):
     p = plan(query(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in p
+
+
+def test_database_errors_are_recognised_by_their_number(spark):
+    java = spark.sparkContext._jvm
+
+    class FromJava(Exception):
+        def __init__(self, code):
+            cause = java.java.sql.SQLException("made up for the test", "40001", code)
+            self.java_exception = java.java.lang.RuntimeException("write failed", cause)
+
+    assert ingest.is_transient(FromJava(1205)) and not ingest.is_transient(FromJava(2627))
+    assert not ingest.is_transient(ValueError("1205"))
