@@ -2,8 +2,8 @@
 
 Fixed masks pick six of up to ten neighbouring words and ignore the rest, so a
 replaced word spoils only the hashes that look at it.  Together the two masks
-hit every passage of 13 words with up to two replaced.  Hits are verified on the
-words around them.
+hit every passage of 13 words with up to two replaced, of 11 or 12 words with
+one, and of ten with none.  Hits are verified on the words around them.
 """
 
 from __future__ import annotations
@@ -51,10 +51,11 @@ def _filter(seeds: DataFrame) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
     """Find documents that hold a passage of a benchmark text.
 
-    A match is a run of 13 words of which at least ``share`` are the same, in
-    the same places, as in the benchmark text; a shorter benchmark text must be
-    there as a whole, by the same share.  Texts of fewer than ten words can't
-    match.  ``docs`` needs doc_id and text, ``benchmark`` item_id and text;
+    A match is a run of 13 words of which at least ``share``, and 11 in any case,
+    are the same, in the same places, as in the benchmark text; places beyond the
+    end of a text count as different.  A benchmark text of 11 or 12 words must be
+    there with one word replaced at most, one of ten words as it is.  Texts of
+    fewer than ten words can't match.  ``docs`` needs doc_id and text, ``benchmark`` item_id and text;
     other columns are ignored and null texts match nothing.  Returns one row per
     document and benchmark text that match: doc_id, item_id, same_words (of the
     best passage) and at_word (where the first verified hit lies).
@@ -74,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     same = F.zip_with("doc_words", "item_words", lambda one, other: F.coalesce(one == other, F.lit(False)).cast("int"))
     passages = F.array(*[sum((F.get("same", F.lit(k + n)) for n in range(1, PASSAGE)), F.get("same", F.lit(k))) for k in range(PASSAGE - max(max(m) for m in MASKS))])
     return (hits.join(seeds, "seed").withColumn("same", same).withColumn("same_words", F.array_max(passages))
-            .where(F.col("same_words") >= share * F.col("length"))
+            .where((F.col("same_words") >= share * F.col("length")) & (F.col("same_words") >= F.col("length") - F.floor((F.col("length") - 9) / 2)))
             .groupBy("doc_id", "item_id").agg(F.max("same_words").alias("same_words"), F.min("at").alias("at_word")))
 
 
@@ -84,4 +85,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8)
     Rows that share a doc_id, or have none, stay or go together.
     """
     found = find_contamination(docs, benchmark, share).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found"]), "left_anti")

@@ -205,8 +205,8 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     ``pages`` needs page_id, url and html; other columns are ignored.  White
     space inside a block becomes one space, and blocks are joined by one space.
     A place is template if the same text stands there on ``template_share`` of
-    the host's pages, and on ``min_pages`` of them at least; pages that start
-    alike count as one, so copies of an article don't turn it into template.
+    the host's pages, and on ``min_pages`` of them at least; pages with the same
+    longest block count as one, so copies of an article don't turn it into template.
     Pages without a usable URL are taken by their markup alone.  Returns one row
     per input row: page_id, url, text (empty if there is none) and n_chars.
     """
@@ -216,11 +216,11 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     aligned = materialize(named.join(references, "host", "left").select("page_id", "url", "host", "html", "reference").mapInArrow(
         _align, "page_id long, url string, host string, blocks array<struct<slot int, text string>>"), "page-blocks")
 
-    start = F.xxhash64(F.get("blocks", F.lit(0))["text"])
-    starts = aligned.where("host is not null and size(blocks) > 0").select("host", start.alias("start"), "blocks")
-    totals = starts.groupBy("host").agg(F.countDistinct("start").alias("pages"))
-    seen = starts.select("host", "start", F.explode("blocks").alias("block")).where("block.slot is not null").select(
-        "host", "start", F.xxhash64("block.slot", "block.text").alias("place")).distinct()
+    longest = F.array_max(F.transform("blocks", lambda block: F.struct(F.length(block["text"]), F.xxhash64(block["text"]).alias("hash"))))["hash"]
+    articles = aligned.where("host is not null and size(blocks) > 0").select("host", longest.alias("article"), "blocks")
+    totals = articles.groupBy("host").agg(F.countDistinct("article").alias("pages"))
+    seen = articles.select("host", "article", F.explode("blocks").alias("block")).where("block.slot is not null").select(
+        "host", "article", F.xxhash64("block.slot", "block.text").alias("place")).distinct()
     constant = (seen.groupBy("host", "place").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
                 .join(totals, "host").where(F.col("n") >= template_share * F.col("pages"))
                 .groupBy("host").agg(F.collect_list("place").alias("template")))  # at most the places of one page, by the share

@@ -34,7 +34,7 @@ def drop_boilerplate_lines(pages: DataFrame, key: str = "page_id", max_share: fl
     A host has fewer boilerplate lines than its mean page has lines, divided by
     ``max_share``, so they fit into one array per host.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), r"\R"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), r"\R"), lambda line: F.trim(line)), lambda line: line != "")
     split = pages.select(key, "host", lines.alias("lines"))
     totals = split.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("host").isNotNull() & (F.col("pages") >= min_pages))
     counts = (split.where("host is not null").select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))

@@ -63,7 +63,8 @@ def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None
     Minimises the squared differences between the domains' expected tokens and
     ``shares`` of ``budget``, each relative to its target.  A step moves every
     rate by the mean, over the document's domains, of one number per domain, and
-    keeps it from falling below ``least``.  So the list of these numbers says all about
+    keeps it from falling below ``least``.  Steps end at the targets, or where
+    they lead no further.  So the list of these numbers says all about
     the rates, and :func:`rate` recomputes them anywhere.  Without a budget, it
     is large enough that no domain has to lose tokens.
     """
@@ -81,7 +82,9 @@ def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None
     while len(steps) < max_steps and max(abs(total - target) / budget for total, target in zip(totals, targets)) > tolerance:
         steps.append([(target - total) / target / size for total, target in zip(totals, targets)])
         now = sized.select("n_tokens", "degrees", rate(steps, least).alias("rate")).agg(*[F.sum(F.col("n_tokens") * degree[k] * F.col("rate")) for k in count]).first()
-        totals = list(now)
+        before, totals = totals, list(now)
+        if max(abs(total - last) for total, last in zip(totals, before)) < 1e-5 * budget:
+            break
     return steps
 
 
