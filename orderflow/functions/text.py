@@ -1,18 +1,23 @@
-"""Word terms of free text, shared by runbook matching and retrieval."""
+"""Words and lower case of free text, shared by searches and runbook matching."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_TERM_LENGTH = 4
+#: Letters whose full lower case depends on their place or takes two characters, with their simple lower case.
+_SIMPLE = ("\u0130\u03a3", "i\u03c3")
 
 
-def terms(text: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
-    """Distinct lower-case words of at least ``min_length`` letters in ``text``.
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character, so that places in the text stay the same."""
+    return F.lower(F.translate(text, *_SIMPLE))
 
-    Words are runs of letters in any script; digits and punctuation split
-    them.  Accents are kept, so ``impressão`` and ``impressao`` differ.
+
+def terms(text: Column) -> Column:
+    """Distinct lower-case words and numbers in ``text``, however short.
+
+    Accents are kept, so ``impressão`` and ``impressao`` differ.  Callers
+    weigh terms by how rare they are.
     """
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= min_length))
+    return F.array_distinct(F.filter(F.split(simple_lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))

@@ -82,8 +82,8 @@ def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame,
 
     ``fixed`` rows always win; the best ``appended`` copy of an id (least
     (occurred_at, raw_message)) loses to a candidate with a smaller pair.
-    Both lookups are keyed joins on message_id; a counted, small candidate
-    set is broadcast to both scans.
+    Both lookups are keyed joins on message_id; the ids of a counted, small
+    candidate set are broadcast to both scans, message texts never are.
     """
     prior = appended.select("message_id", F.struct("occurred_at", "raw_message").alias("_prior"))
     small = candidate_rows is not None and candidate_rows <= broadcast_rows
@@ -92,8 +92,6 @@ def new_or_better(candidates: DataFrame, fixed: DataFrame, appended: DataFrame,
     # An id may have been appended more than once (each copy better than the
     # one before); a candidate must beat the best of them, met once.
     prior = prior.groupBy("message_id").agg(F.min("_prior").alias("_prior"))
-    if small:
-        prior = F.broadcast(prior)
     fresh = insert_if_absent(candidates, fixed, candidate_rows=candidate_rows, broadcast_rows=broadcast_rows)
     better = F.col("_prior").isNull() | (F.struct("occurred_at", "raw_message") < F.col("_prior"))
     return fresh.join(prior, "message_id", "left").where(better).drop("_prior")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.pii import has_cpf, mask_cpf, redact
 from orderflow.functions.temporal import ntz
+from orderflow.sources import snapshots
 
 LOG_COLUMNS = ["logged_at", "service", "host", "level", "message", "customer_address"]
 
@@ -34,13 +35,15 @@ def pii_exposure(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"))
 
 
-def export_masked(logs: DataFrame, path: str) -> DataFrame:
-    """Write the masked copy of ``logs`` to ``path``, replacing any earlier export.
+def export_masked(logs: DataFrame, root: str) -> DataFrame:
+    """Publish the masked copy of ``logs`` as the newest version of the table at ``root``.
 
-    The raw input is only read; the export is read back and returned.
+    It replaces the earlier export for readers once it's complete; a failed run
+    leaves that one in place.  The new version is read back and returned.
     """
-    mask_pii(logs).select(*LOG_COLUMNS).write.mode("overwrite").parquet(path)
-    return logs.sparkSession.read.schema(logs.select(*LOG_COLUMNS).schema).parquet(path)
+    masked = mask_pii(logs).select(*LOG_COLUMNS)
+    version = snapshots.publish(masked, root)
+    return logs.sparkSession.read.schema(masked.schema).parquet(snapshots.version_path(root, version))
 
 
 def error_counts(logs: DataFrame) -> DataFrame:

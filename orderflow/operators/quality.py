@@ -88,6 +88,6 @@ def input_quarantine(orders: DataFrame, shipments: DataFrame, status_width: int
         *[F.max(F.array_contains("_reasons", r)).alias(f"_{r}") for r in QUARANTINE_REASONS])
     reasons = F.array_compact(F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in QUARANTINE_REASONS]))
     quarantine = merged.select("table_name", "row_id", reasons.alias("reasons"))
-    clean_o = o.where(F.size("_reasons") == 0).drop("_reasons")
+    clean_o = o.where(F.size("_reasons") == 0).select(*orders.columns)
     clean_s = s.where(F.size("_reasons") == 0).select(*shipments.columns)
     return quarantine, clean_o, clean_s

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.text import simple_lower
+
 
 def search(docs: DataFrame, keyword: str, text_col: str = "body") -> DataFrame:
     """Documents whose lower-cased text contains the lower-cased keyword.
@@ -12,7 +14,7 @@ def search(docs: DataFrame, keyword: str, text_col: str = "body") -> DataFrame:
     Literal match, no accent folding or normalisation; ``position`` is the
     1-based code-point index of the first occurrence.
     """
-    pos = F.instr(F.lower(F.col(text_col)), keyword.lower())
+    pos = F.call_function("instr", simple_lower(F.col(text_col)), simple_lower(F.lit(keyword)))
     return docs.select("doc_id", "title", pos.alias("position")).where(F.col("position") > 0)
 
 

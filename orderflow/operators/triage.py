@@ -7,11 +7,12 @@ that plan is a fixed rule set over the whole log table, so every step is a
 grouped Spark query and the outcome is reproducible:
 
 * An alert is a (service, 10-minute window) whose error rows reach both
-  ``min_errors`` and ``burst_factor`` times the service's usual errors per
-  window (its error rows over the windows in which it logged anything).
+  ``min_errors`` and ``burst_factor`` times the service's usual errors: the
+  mean of its other windows with errors, or one where there are none.
 * Severity grades the ratio of the window's errors to that usual rate.
-* The runbook is the current revision sharing most terms (tags and title
-  words) with the service name and the window's most frequent error text.
+* The runbook is the current revision whose terms (tags and title words)
+  have most in common with the service name and the window's most frequent
+  error text; rare terms weigh more.
 * A critical alert, or one without a matching runbook, is escalated to a
   human; any other alert becomes a ticket.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderflow.functions.pii import mask_cpf
-from orderflow.functions.text import MIN_TERM_LENGTH, terms
+from orderflow.functions.text import terms
 from orderflow.operators.runbooks import latest_revisions
 
 WINDOW = "10 minutes"
@@ -45,9 +46,12 @@ _WS = " \t\n\r\x0b\x0c"
 
 
 def signature(message: Column) -> Column:
-    """The error text with personal data masked, digit runs as ``#``, lower case, spaces collapsed."""
-    s = F.regexp_replace(F.lower(mask_cpf(message)), r"[0-9]+", "#")
-    return F.btrim(F.regexp_replace(s, r"\s+", " "), F.lit(_WS))
+    """The error text with personal data masked, numbers as ``#``, lower case, spaces collapsed.
+
+    Numbers of three to five digits that stand alone stay: they are error codes.
+    """
+    words = F.split(F.btrim(F.regexp_replace(F.lower(mask_cpf(message)), r"\s+", " "), F.lit(_WS)), " ")
+    return F.array_join(F.transform(words, lambda w: F.when(w.rlike("^[0-9]{3,5}$"), w).otherwise(F.regexp_replace(w, "[0-9]+", "#"))), " ")
 
 
 def window_stats(logs: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -87,13 +91,15 @@ def window_stats(logs: DataFrame, window: str = WINDOW) -> DataFrame:
 def bursts(stats: DataFrame, min_errors: int = MIN_ERRORS, burst_factor: float = BURST_FACTOR) -> DataFrame:
     """Windows whose errors reach ``min_errors`` and ``burst_factor`` x the service's usual rate.
 
-    The usual rate is the service's error rows divided by its active
-    windows, a window aggregate over the per-window table (one row per
-    service and window, so no service group is large).  A missing service
-    name is a service of its own.
+    The usual rate is the mean of the service's other windows with errors, at
+    least one: quiet windows say nothing about how large a burst is.  It's a
+    window aggregate over the per-window table (one row per service and
+    window, so no service group is large).  A missing service name is a
+    service of its own.
     """
     per_service = Window.partitionBy("service")
-    usual = F.sum("errors").over(per_service) / F.count(F.lit(1)).over(per_service)
+    others = F.count(F.when(F.col("errors") > 0, 1)).over(per_service) - 1
+    usual = F.greatest(F.lit(1.0), F.coalesce(F.try_divide(F.sum("errors").over(per_service) - F.col("errors"), others), F.lit(1.0)))
     s = (stats.withColumn("usual_errors", usual)
               .withColumn("ratio", F.try_divide(F.col("errors"), F.col("usual_errors"))))
     grade = F.lit(DEFAULT_SEVERITY)
@@ -105,34 +111,39 @@ def bursts(stats: DataFrame, min_errors: int = MIN_ERRORS, burst_factor: float =
 
 
 def match_runbooks(alerts: DataFrame, runbooks: DataFrame) -> DataFrame:
-    """``alerts`` with the best runbook: most shared terms, then newest, then greatest doc_id.
+    """``alerts`` with the best runbook: greatest weight of shared terms, then newest, then greatest doc_id.
 
     Alert terms are the service name's words and the top error text's words;
     runbook terms are the tags and title words of each title's current
-    revision.  Both sides are exploded to (term, id) rows and equi-joined on
+    revision.  A term weighs ``ln(1 + N / df)`` for ``N`` runbooks, ``df`` of which
+    have it.  Both sides are exploded to (term, id) rows and equi-joined on
     the term, so no alert is paired with every document.  Each alert rides
     along as a struct, so the alerts are computed once and never joined back;
     an alert without any shared term keeps a NULL runbook.
     """
     keys = ["service", "window_start"]
-    doc_terms = (latest_revisions(runbooks)
+    current = latest_revisions(runbooks)
+    doc_terms = (current
                  .select("doc_id", "title", "updated_at",
                          F.explode(F.array_distinct(F.concat(
                              terms(F.col("title")),
                              terms(F.array_join(F.coalesce(F.col("tags"), F.array().cast("array<string>")),
                                                 " "))))).alias("term")))
+    total = float(current.count())
+    weights = doc_terms.groupBy("term").agg(F.log(F.lit(1.0) + F.lit(total) / F.count(F.lit(1))).alias("weight"))
+    doc_terms = doc_terms.join(weights, "term")
     alert_terms = alerts.select(*keys, F.struct(*alerts.columns).alias("_a"), F.explode_outer(F.array_distinct(
         F.concat(terms(F.coalesce(F.col("service"), F.lit(""))),
                  terms(F.coalesce(F.col("signature"), F.lit("")))))).alias("term"))
     hits = (alert_terms.join(doc_terms, "term", "left")
                        .groupBy(*keys, "doc_id")
                        .agg(F.first("_a").alias("_a"), F.max("title").alias("title"),
-                            F.max("updated_at").alias("updated_at"),
+                            F.max("updated_at").alias("updated_at"), F.round(F.sum("weight"), 6).alias("score"),
                             F.sort_array(F.collect_set(F.when(F.col("doc_id").isNotNull(), F.col("term"))))
                              .alias("terms")))
     best = hits.groupBy(*keys).agg(F.max_by(
         F.struct("_a", "doc_id", "title", "terms"),
-        F.struct(F.size("terms"), F.col("updated_at"), F.col("doc_id"))).alias("_rb"))
+        F.struct("score", "updated_at", "doc_id")).alias("_rb"))
     return best.select(*[F.col(f"_rb._a.{c}").alias(c) for c in alerts.columns],
                        F.col("_rb.doc_id").alias("runbook_doc_id"),
                        F.col("_rb.title").alias("runbook_title"),

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.text import simple_lower
 from orderflow.functions.messages import valid_messages, with_parsed_message
 from orderflow.operators import events as ev
 from orderflow.operators.quality import flag_repeated_keys
@@ -105,7 +106,7 @@ def stored_event_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def message_id_case_variants(spark: SparkSession, root: str) -> DataFrame:
     ids = _deduped(spark, root).select("message_id")
-    return (ids.groupBy(F.lower("message_id").alias("folded_id"))
+    return (ids.groupBy(simple_lower(F.col("message_id")).alias("folded_id"))
                .agg(F.sort_array(F.collect_set("message_id")).alias("variants"))
                .where(F.size("variants") > 1))
 

@@ -143,9 +143,7 @@ def fact_lead_day_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def apply_order_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Orders with the correction log applied, published as a new snapshot."""
     orders, cors = _inputs(spark, root, "shop_orders", "order_corrections")
-    out_root = new_work_dir(spark, "shop_orders")
-    v = snapshots.publish(corr.apply_corrections(orders, cors), out_root)
-    return spark.read.parquet(snapshots.version_path(out_root, v))
+    return _published(corr.apply_corrections(orders, cors), new_work_dir(spark, "shop_orders"))
 
 
 def correction_ties(spark: SparkSession, root: str) -> DataFrame:
@@ -161,20 +159,28 @@ def lead_times_after_corrections(spark: SparkSession, root: str) -> DataFrame:
 def fact_load_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Publish the corrected orders, then load the fact from that snapshot."""
     orders, ships, cors = _inputs(spark, root, "shop_orders", "shipments", "order_corrections")
-    orders_root = new_work_dir(spark, "shop_orders")
-    v = snapshots.publish(corr.apply_corrections(orders, cors), orders_root)
-    corrected = spark.read.parquet(snapshots.version_path(orders_root, v))
+    corrected = _published(corr.apply_corrections(orders, cors), new_work_dir(spark, "shop_orders"))
     return fact_load.load_lead_time_fact(corrected, ships, new_work_dir(spark, "lead_time_fact"),
                                          f"{root}/lead_time_fact.parquet", as_of=AS_OF, now=LOAD_STAMP)
 
 
 def input_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rows breaking declared rules, written to their own table and read back."""
+    """Rows breaking declared rules; they and the clean rows of both inputs are published as tables."""
     orders, ships = _inputs(spark, root, "shop_orders", "shipments")
-    quarantine, _, _ = q.input_quarantine(orders, ships, schemas.STATUS_WIDTH, schemas.CARRIER_WIDTH)
-    out_root = new_work_dir(spark, "quarantine")
-    v = snapshots.publish(quarantine, out_root)
-    return spark.read.parquet(snapshots.version_path(out_root, v))
+    return gate_inputs(orders, ships, new_work_dir(spark, "checked_inputs"))["quarantine"]
+
+
+def gate_inputs(orders: DataFrame, shipments: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Publish ``quarantine``, ``shop_orders`` and ``shipments`` below ``root``; returns them as read back."""
+    tables = dict(zip(("quarantine", "shop_orders", "shipments"),
+                      q.input_quarantine(orders, shipments, schemas.STATUS_WIDTH, schemas.CARRIER_WIDTH)))
+    return {name: _published(table, f"{root}/{name}") for name, table in tables.items()}
+
+
+def _published(table: DataFrame, root: str) -> DataFrame:
+    """``table`` as the newest version at ``root``, read back with its own schema."""
+    version = snapshots.publish(table, root)
+    return table.sparkSession.read.schema(table.schema).parquet(snapshots.version_path(root, version))
 
 
 def order_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -207,9 +213,7 @@ def shipment_report(spark: SparkSession, root: str) -> DataFrame:
 def mark_shipped(spark: SparkSession, root: str) -> DataFrame:
     """Paid orders shipped by as_of become shipped; published as a new snapshot."""
     orders, ships = _inputs(spark, root, "shop_orders", "shipments")
-    out_root = new_work_dir(spark, "shop_orders")
-    v = snapshots.publish(reports.mark_shipped(orders, ships, AS_OF), out_root)
-    return spark.read.parquet(snapshots.version_path(out_root, v))
+    return _published(reports.mark_shipped(orders, ships, AS_OF), new_work_dir(spark, "shop_orders"))
 
 
 # Reference SQL (DuckDB dialect) stating what the fact queries return, used

@@ -15,7 +15,7 @@ from orderflow.operators import answers as an
 from orderflow.operators import logs as lg
 from orderflow.operators import runbooks as rb
 from orderflow.operators import triage as tr
-from orderflow.session import configure, new_work_dir
+from orderflow.session import checkpoint_root, configure
 from orderflow.sources.tables import read_named
 
 LOG_SERVICE = "order-worker"
@@ -43,8 +43,8 @@ def mask_pii_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def masked_log_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the masked logs to their own table and read it back."""
-    return lg.export_masked(_read(spark, root, "service_logs"), new_work_dir(spark, "masked_logs"))
+    """Replace the shared table of masked logs and read it back."""
+    return lg.export_masked(_read(spark, root, "service_logs"), f"{checkpoint_root(spark)}/masked_logs")
 
 
 def pii_exposure_by_service(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each micro-batch appends its shipments to a shipment table (a folder per
 batch id, so a replay rewrites the same rows), recomputes the lead times of
 only the orders the batch touched, over every shipment received so far, and
-upserts them into the fact as a new complete snapshot.  The snapshot slot is
-the batch id, so a replayed batch whose snapshot completed is skipped.
+upserts them into the fact as a new complete snapshot.  A run's first batch
+recomputes all orders: shipments that an earlier run received may only lie in
+this run's window.  The snapshot slot is the batch id, so a replayed batch whose snapshot completed is skipped.
 """
 
 from __future__ import annotations
@@ -31,19 +32,23 @@ def start_fact_stream(spark: SparkSession, shipments_dir: str, orders: DataFrame
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(shipments_dir)
 
+    caught_up = False
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        nonlocal caught_up
         s = batch.sparkSession
         attempt = next_attempt(s, fact_root, batch_id + 1)
         if attempt is None:
             return
         batch.write.mode("overwrite").parquet(f"{shipments_root}/batch={batch_id:010d}")
         received = s.read.schema(schemas.SHIPMENTS).option("recursiveFileLookup", "true").parquet(shipments_root)
-        touched = batch.select("order_id").distinct()
-        source = lead_times(orders.join(touched, "order_id", "left_semi"),
-                            received.join(touched, "order_id", "left_semi"), as_of).checkpoint(eager=True)
+        touched = s.read.schema(schemas.SHIPMENTS).parquet(f"{shipments_root}/batch={batch_id:010d}").select("order_id").distinct()
+        some = (lambda df: df.join(touched, "order_id", "left_semi")) if caught_up else (lambda df: df)
+        source = lead_times(some(orders), some(received), as_of).checkpoint(eager=True)
         check_unique(source, ["order_id"])
         current = snapshots.read_latest(s, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
         snapshots.publish(fact_after_load(current, source, clock(), source.count()), fact_root, attempt)
+        caught_up = True
 
     return (stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)

@@ -8,7 +8,6 @@ import regex
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from orderflow import schemas
-from orderflow.functions.text import MIN_TERM_LENGTH
 from orderflow.operators import answers as an
 from orderflow.session import configure
 
@@ -34,7 +33,7 @@ QUESTIONS = [
 
 
 def _terms(text):
-    return {w for w in regex.split(r"[^\p{L}]+", text.lower()) if len(w) >= MIN_TERM_LENGTH}
+    return set(regex.findall(r"[\p{L}\p{N}]+", text.lower()))
 
 
 def _expected():

@@ -6,7 +6,11 @@ from orderflow import schemas
 from orderflow.functions.pii import CPF_PATTERN
 from orderflow.operators import logs as lg
 from orderflow.operators import runbooks as rb
+from orderflow.plans import fact_queries as fq
 from orderflow.session import configure
+from orderflow.sources import snapshots
+from orderflow.sources.tables import read_named
+from orderflow.streaming.fact_stream import run_fact_stream
 
 # Made-up log messages; the digit strings are invented, not real taxpayer numbers.
 MESSAGES = [
@@ -49,3 +53,42 @@ def test_latest_revision_tie_breaks_on_doc_id(spark):
                                 (3, "a", "pt", t, "z", None)], schemas.RUNBOOKS)
     got = {r["title"]: r["doc_id"] for r in rb.latest_revisions(df).collect()}
     assert got == {"A": 2, "a": 3}
+
+
+def test_search_lowers_character_by_character(spark):
+    rows = [(1, "a", "İİ ΟΔΟΣ aberta"), (2, "b", "οδοσ"), (3, "c", "fila")]
+    df = spark.createDataFrame(rows, "doc_id long, title string, body string")
+    assert {r["doc_id"]: r["position"] for r in rb.search(df, "Οδος".replace("ς", "Σ")).collect()} == {1: 4, 2: 1}
+    assert rb.search(df, "ABERTA").first()["position"] == 9
+
+
+def test_masked_export_replaces_the_earlier_one_when_complete(spark, sf001, tmp_path):
+    logs, root = read_named(spark, sf001, "service_logs"), str(tmp_path / "masked")
+    first = sorted(map(repr, lg.export_masked(logs, root).collect()))
+    again = lg.export_masked(logs, root)
+    assert sorted(map(repr, again.collect())) == first == sorted(map(repr, lg.mask_pii(logs).select(*lg.LOG_COLUMNS).collect()))
+    assert snapshots.complete_versions(spark, root) == [1, 2]
+
+
+def test_clean_inputs_are_passed_on_unchanged(spark, sf001, tmp_path):
+    orders, ships = read_named(spark, sf001, "shop_orders"), read_named(spark, sf001, "shipments")
+    tables = fq.gate_inputs(orders, ships, str(tmp_path / "checked"))
+    bad = {(r["table_name"], r["row_id"]) for r in tables["quarantine"].collect()}
+    assert bad
+    for name, table, key in (("shop_orders", orders, "order_id"), ("shipments", ships, "shipment_id")):
+        want = sorted(repr(r) for r in table.collect() if (name, r[key]) not in bad)
+        assert sorted(map(repr, tables[name].collect())) == want
+
+
+def test_fact_stream_finds_shipments_that_an_earlier_run_received(spark, tmp_path):
+    orders = spark.createDataFrame([(n, 1, datetime(2025, 5, n), "Pago") for n in (1, 2, 3)], schemas.SHOP_ORDERS)
+    feed, paths = str(tmp_path / "feed"), [str(tmp_path / name) for name in ("fact", "none", "received", "checkpoint")]
+    spark.createDataFrame([], schemas.LEAD_TIME_FACT).write.parquet(paths[1])
+
+    def run(shipments, as_of):
+        spark.createDataFrame(shipments, schemas.SHIPMENTS).coalesce(1).write.mode("append").parquet(feed)
+        fact = run_fact_stream(spark, feed, orders, *paths, as_of)
+        return {r["order_id"] for r in fact.collect()}
+
+    assert run([(1, 1, datetime(2025, 5, 20), "A"), (2, 2, datetime(2025, 5, 9), "A")], datetime(2025, 5, 10)) == {2}
+    assert run([(3, 3, datetime(2025, 5, 21), "A")], datetime(2025, 5, 25)) == {1, 2, 3}

@@ -1,5 +1,6 @@
 """Alert triage against a plain-Python version of the same rules on made-up logs."""
 
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -24,8 +25,8 @@ def _logs():
     # print-queue: twenty quiet windows, then a large burst on three hosts.
     for i in range(20):
         add(10 * i + 1, "print-queue", "p1", "INFO", f"fila com {i} fotos")
-    for i in range(7):
-        add(300 + i, "print-queue", f"p{i % 3}", "ERROR" if i % 2 else " error ",
+    for i in range(12):
+        add(300 + i // 2, "print-queue", f"p{i % 3}", "ERROR" if i % 2 else " error ",
             f"Impressora {i} travada: erro 503 no cabeçote")
     # label-printer: one error per window, then a small burst (medium).
     for i in range(10):
@@ -47,6 +48,8 @@ def _logs():
         add(10 * i + 5, None, "x", "DEBUG", "tick")
     for i in range(4):
         add(700 + i, None, "x", "ERROR", "sem serviço erro 1")
+    for i in range(3):
+        add(800 + i, "gateway", "g2", "ERROR", "SQL 1205")
     rows.append((None, "print-queue", "p1", "ERROR", "no time", None))
     rows.append(rows[0])
     return rows
@@ -60,17 +63,18 @@ def _runbooks():
         (3, "Stock sync deadlock", "en", d, "Step 1", ["stock", "deadlock"]),
         (4, "Label printer jams", "en", d, "Step 1", None),
         (5, "Servidor lento", "pt", d, "Passo", []),
+        (6, "SQL 1205", "pt", d, "Passo", None),
     ]
 
 
 def _terms(text):
-    return {w for w in regex.split(r"[^\p{L}]+", text.lower()) if len(w) >= tr.MIN_TERM_LENGTH}
+    return set(regex.findall(r"[\p{L}\p{N}]+", text.lower()))
 
 
 def _signature(message):
     s = regex.sub(CPF_PATTERN, "[CPF]", message).lower()
-    s = regex.sub(r"[0-9]+", "#", s)
-    return regex.sub(r"[ \t\n\x0b\f\r]+", " ", s).strip(WS)
+    s = regex.sub(r"[ \t\n\x0b\f\r]+", " ", s).strip(WS)
+    return " ".join(w if regex.fullmatch(r"[0-9]{3,5}", w) else regex.sub(r"[0-9]+", "#", w) for w in s.split(" "))
 
 
 def _expected(logs, docs):
@@ -88,7 +92,7 @@ def _expected(logs, docs):
     usual = defaultdict(lambda: [0, 0])
     for (service, _), st in stats.items():
         usual[service][0] += st["errors"]
-        usual[service][1] += 1
+        usual[service][1] += st["errors"] > 0
     latest = {}
     for doc in docs:
         if doc[1] not in latest or (doc[3], doc[0]) > (latest[doc[1]][3], latest[doc[1]][0]):
@@ -96,14 +100,16 @@ def _expected(logs, docs):
     doc_terms = {d[0]: (_terms(d[1]) | _terms(" ".join(d[5] or [])), d) for d in latest.values()}
     out = {}
     for (service, start), st in stats.items():
-        u = usual[service][0] / usual[service][1]
+        others = usual[service][1] - (st["errors"] > 0)
+        u = max(1.0, (usual[service][0] - st["errors"]) / others) if others else 1.0
         if st["errors"] < tr.MIN_ERRORS or st["errors"] < tr.BURST_FACTOR * u:
             continue
         ratio = st["errors"] / u
         severity = "critical" if ratio >= 10 else "high" if ratio >= 5 else "medium"
         sig, sig_rows = max(st["sigs"].items(), key=lambda kv: (kv[1], kv[0]))
         mine = _terms(service or "") | _terms(sig)
-        scored = [(len(mine & t), d[3], d[0]) for t, d in doc_terms.values() if mine & t]
+        weight = {w: math.log(1 + len(doc_terms) / sum(w in t for t, _ in doc_terms.values())) for t, _ in doc_terms.values() for w in t}
+        scored = [(round(sum(weight[w] for w in mine & t), 6), d[3], d[0]) for t, d in doc_terms.values() if mine & t]
         doc_id = max(scored)[2] if scored else None
         reason = None
         if severity == "critical":
@@ -134,3 +140,5 @@ def test_triage_matches_brute_force(spark):
     # The newer revision of a repeated title is the one cited.
     assert got[("print-queue", BASE + timedelta(minutes=300))]["runbook_doc_id"] == 2
     assert None in {k[0] for k in got}
+    # A short word and an error code are enough to find a runbook.
+    assert got[("gateway", BASE + timedelta(minutes=800))]["matched_terms"] == ["1205", "sql"]
