@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.temporal import ntz
+from orderflow.operators.merge import with_defaults
 
 EVENT_FIELDS = ["message_id", "order_id", "event_type", "occurred_at", "raw_message"]
 LINE_KEY = ["source_file", "line_no"]
@@ -130,9 +131,8 @@ def next_id_start(stored: DataFrame, id_col: str = "event_id") -> int:
 
 
 def new_event_rows(new: DataFrame, start: int, received_at: datetime) -> DataFrame:
-    """New events in the event table's column order, with ids and the batch stamp."""
-    return (assign_ids(new, "message_id", start)
-            .select("event_id", *EVENT_FIELDS, ntz(received_at).alias("received_at")))
+    """New events in the event table's column order, with ids; received_at is the batch stamp unless they have their own."""
+    return with_defaults(assign_ids(new, "message_id", start), {"received_at": ntz(received_at)}).select("event_id", *EVENT_FIELDS, "received_at")
 
 
 def ingest_outcomes(parsed_lines: DataFrame, stored: DataFrame) -> DataFrame:

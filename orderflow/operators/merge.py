@@ -40,6 +40,14 @@ def classify_changes(target: DataFrame, source: DataFrame, keys: list[str],
     return j.withColumn("outcome", outcome).drop("_in_t", "_in_s")
 
 
+def changes_anything(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str]) -> bool:
+    """Whether an upsert of ``source`` would insert a row or change one."""
+    held = target.select(*keys, *compare).join(source.select(*keys), keys, "left_semi")
+    s, t = source.alias("s"), held.alias("t")
+    same = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys] + [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in compare]
+    return not s.join(t, same, "left_anti").isEmpty()
+
+
 # Largest source, in rows, that an upsert broadcasts to the target's tasks
 # (four to six narrow columns: well under 100 MB on each executor).
 BROADCAST_ROWS = 1_000_000

@@ -18,9 +18,9 @@ from pyspark.sql.window import Window
 from orderflow import schemas
 from orderflow.functions.temporal import as_datetime, ntz, utc_now
 from orderflow.operators.lead_time import daily_lead_times, lead_times
-from orderflow.operators.merge import upsert
+from orderflow.operators.merge import changes_anything, upsert
 from orderflow.operators.quality import duplicate_keys
-from orderflow.session import checkpoint_root, new_work_dir
+from orderflow.session import scratch_dir, written
 from orderflow.sources import snapshots
 
 COMPARED = ["ordered_at", "first_shipped_at", "lead_days"]
@@ -50,8 +50,9 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
                         initial_fact: str | None = None, as_of: datetime | None = None,
                         now: datetime | None = None, first: str = "in_window",
                         days: int = 30, version: int | None = None) -> DataFrame:
-    """Run one load and return the newly published fact version.
+    """Run one load and return the fact after it.
 
+    A load that inserts and changes nothing publishes no new version.
     ``as_of`` and ``now`` (the load stamp) each default to the current UTC
     time, which is taken once, before any action.  ``initial_fact`` is the plain
     Parquet path used while ``fact_root`` holds no version yet.
@@ -59,13 +60,15 @@ def load_lead_time_fact(orders: DataFrame, shipments: DataFrame, fact_root: str,
     spark = orders.sparkSession
     clock = utc_now()
     now, as_of = as_datetime(now, clock), as_datetime(as_of, clock)
-    checkpoint_root(spark)
-    # Materialised once: the key check, the size check and the upsert all
-    # read the same rows, and the fact's plan no longer carries the window's.
-    source = lead_times(orders, shipments, as_of, days, first).checkpoint(eager=True)
-    check_unique(source, ["order_id"])
-    current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-    v = snapshots.publish(fact_after_load(current, source, now, source.count()), fact_root, version)
+    with scratch_dir(spark, "lead_times") as scratch:
+        # Written once: the key check, the size check and the upsert all
+        # read the same rows, and the fact's plan no longer carries the window's.
+        source = written(lead_times(orders, shipments, as_of, days, first), scratch)
+        check_unique(source, ["order_id"])
+        current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+        if version is None and snapshots.complete_versions(spark, fact_root) and not changes_anything(current, source, ["order_id"], COMPARED):
+            return current
+        v = snapshots.publish(fact_after_load(current, source, now, source.count()), fact_root, version)
     return spark.read.schema(schemas.LEAD_TIME_FACT).parquet(snapshots.version_path(fact_root, v))
 
 
@@ -125,21 +128,21 @@ def _replay_days(orders: DataFrame, shipments: DataFrame, fact_root: str, initia
                  days: int) -> None:
     """Publish the facts after loads on ``n_days`` days from ``first_day`` (slots from ``first_slot``)."""
     spark: SparkSession = orders.sparkSession
-    checkpoint_root(spark)
-    current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-    daily = daily_lead_times(orders, shipments, first_day, n_days, days).checkpoint(eager=True)
-    check_unique(daily, ["day_index", "order_id"])
-    states = chained_states(current, daily, first_day, stamp_offset).select(
-        "order_id", *COMPARED, "day_index", "loaded_at",
-        F.coalesce(F.col("_next_day"), F.lit(n_days)).alias("_until"))
-    first_current = F.greatest(F.col("day_index"), F.lit(0))
-    per_day = (states.where(first_current < F.col("_until"))
-               .select(*schemas.LEAD_TIME_FACT.fieldNames(),
-                       F.explode(F.sequence(first_current, F.col("_until") - 1)).alias("_day")))
-    versions = [next_attempt(spark, fact_root, first_slot + r) for r in range(n_days)]
-    version_of = F.element_at(F.array(*[F.lit(v) for v in versions]), F.col("_day") + 1)
-    snapshots.publish_many(per_day.select(*schemas.LEAD_TIME_FACT.fieldNames(), version_of.alias("_version")),
-                           fact_root, "_version", versions)
+    with scratch_dir(spark, "daily_lead_times") as scratch:
+        current = snapshots.read_latest(spark, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+        daily = written(daily_lead_times(orders, shipments, first_day, n_days, days), scratch)
+        check_unique(daily, ["day_index", "order_id"])
+        states = chained_states(current, daily, first_day, stamp_offset).select(
+            "order_id", *COMPARED, "day_index", "loaded_at",
+            F.coalesce(F.col("_next_day"), F.lit(n_days)).alias("_until"))
+        first_current = F.greatest(F.col("day_index"), F.lit(0))
+        per_day = (states.where(first_current < F.col("_until"))
+                   .select(*schemas.LEAD_TIME_FACT.fieldNames(),
+                           F.explode(F.sequence(first_current, F.col("_until") - 1)).alias("_day")))
+        versions = [next_attempt(spark, fact_root, first_slot + r) for r in range(n_days)]
+        version_of = F.element_at(F.array(*[F.lit(v) for v in versions]), F.col("_day") + 1)
+        snapshots.publish_many(per_day.select(*schemas.LEAD_TIME_FACT.fieldNames(), version_of.alias("_version")),
+                               fact_root, "_version", versions)
 
 
 def chained_states(current: DataFrame, daily: DataFrame, first_day: datetime,

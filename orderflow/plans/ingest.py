@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
+from orderflow.functions.temporal import utc_now
 from orderflow.operators import events as ev
-from orderflow.session import checkpoint_root
+from orderflow.session import scratch_dir, written
 from orderflow.sources.event_store import EventStore
+from orderflow.sources.messages import read_message_files
 
 # Error numbers a database reports for conditions worth retrying
 # (timeouts, lost connections, deadlock victim, throttling).
@@ -88,7 +90,7 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     """Ingest one batch of feed lines; returns bounded counts for monitoring.
 
     ``write_events(rows, label)`` must write ``rows`` (its row count is
-    observed during that write).  The parsed batch is checkpointed once, so validation runs once and the
+    observed during that write).  The parsed batch is written once, so validation runs once and the
     counts, the dead letters and the new events all read the same rows.
     Each write attempt re-reads the event table, so a retried write never
     stores a message twice.  An id that is stored already is never stored again.
@@ -96,37 +98,38 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     may replace each other's copies by better ones: where the stream cuts its
     batches then makes no difference.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    parsed = parse_lines(lines).checkpoint(eager=True)
-    prior_dead = store.dead_letters(exclude=label).select("source_file", "line_no")
-    dead = feed_rejects(parsed).join(prior_dead, ["source_file", "line_no"], "left_anti")
-    store.write_dead_letters(dead, label)
-    # One row per message id of the batch, materialised so its size is known
-    # before choosing how to look the ids up in the (much larger) event table.
-    candidates = ev.dedup_messages(valid_messages(parsed)).checkpoint(eager=True)
-    n_candidates = candidates.count()
-    writer = write_events or store.write_events
-    result = {}
-
-    def attempt() -> None:
-        appended = store.appended_events(exclude=label)
-        own, earlier = store.appended_events(exclude=label, run_prefix=run_prefix), store.events_before(run_prefix, exclude=label)
-        new = ev.new_or_better(candidates, earlier, own, n_candidates)
-        # A superseded appended row always has a smaller id than its
-        # replacement, so the raw rows give the same maximum as the table.
-        start = max(store.base_max_id(), ev.next_id_start(appended))
-        written = Observation()
-        rows = ev.new_event_rows(new, start, received_at).observe(written, F.count(F.lit(1)).alias("n"))
-        writer(rows, label)
-        result["stored"] = written.get["n"]
-
-    result["retries"] = with_retries(attempt, retry_delays, transient)
-    counts = {r["valid"]: r["n"] for r in
-              parsed.groupBy(F.col("reason").isNull().alias("valid")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    result["rejected"] = counts.get(False, 0)
-    result["duplicate"] = counts.get(True, 0) - result["stored"]
-    return result
+    with scratch_dir(lines.sparkSession, "ingest") as scratch:
+        parsed = parse_lines(lines)
+        # The line as read only matters for dead letters; valid messages have their text in raw_message.
+        parsed = written(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{scratch}/parsed")
+        prior_dead = store.dead_letters(exclude=label).select("source_file", "line_no")
+        dead = feed_rejects(parsed).join(prior_dead, ["source_file", "line_no"], "left_anti")
+        store.write_dead_letters(dead, label)
+        # One row per message id of the batch, materialised so its size is known
+        # before choosing how to look the ids up in the (much larger) event table.
+        candidates = written(ev.dedup_messages(valid_messages(parsed)), f"{scratch}/candidates")
+        n_candidates = candidates.count()
+        writer = write_events or store.write_events
+        result = {}
+
+        def attempt() -> None:
+            appended = store.appended_events(exclude=label)
+            own, earlier = store.appended_events(exclude=label, run_prefix=run_prefix), store.events_before(run_prefix, exclude=label)
+            new = ev.new_or_better(candidates, earlier, own, n_candidates)
+            # A superseded appended row always has a smaller id than its
+            # replacement, so the raw rows give the same maximum as the table.
+            start = max(store.base_max_id(), ev.next_id_start(appended))
+            observed = Observation()
+            rows = ev.new_event_rows(new, start, received_at).observe(observed, F.count(F.lit(1)).alias("n"))
+            writer(rows, label)
+            result["stored"] = observed.get["n"]
+
+        result["retries"] = with_retries(attempt, retry_delays, transient)
+        counts = {r["valid"]: r["n"] for r in
+                  parsed.groupBy(F.col("reason").isNull().alias("valid")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        result["rejected"] = counts.get(False, 0)
+        result["duplicate"] = counts.get(True, 0) - result["stored"]
+        return result
 
 
 def repaired_backlog(failed: DataFrame) -> DataFrame:
@@ -137,15 +140,25 @@ def repaired_backlog(failed: DataFrame) -> DataFrame:
 
 def reprocess_backlog(failed: DataFrame, store: EventStore, label: str, received_at: datetime) -> dict:
     """Store backlog messages whose ids the event table lacks; dead-letter the rest."""
-    checkpoint_root(failed.sparkSession)
-    parsed = repaired_backlog(failed).checkpoint(eager=True)
-    prior = store.backlog_rejects(exclude=label).select("failed_id")
-    rejects = (rejected_messages(parsed)
-               .select("failed_id", F.col("line").alias("raw_message"), "reason")
-               .join(prior, "failed_id", "left_anti"))
-    store.write_backlog_rejects(rejects, label)
-    stored = store.events(exclude=label)
-    candidates = ev.dedup_messages(valid_messages(parsed)).checkpoint(eager=True)
-    new = ev.insert_if_absent(candidates, stored, candidate_rows=candidates.count())
-    store.write_events(ev.new_event_rows(new, ev.next_id_start(stored), received_at), label)
+    with scratch_dir(failed.sparkSession, "backlog") as scratch:
+        parsed = written(repaired_backlog(failed), f"{scratch}/parsed")
+        prior = store.backlog_rejects(exclude=label).select("failed_id")
+        rejects = (rejected_messages(parsed)
+                   .select("failed_id", F.col("line").alias("raw_message"), "reason")
+                   .join(prior, "failed_id", "left_anti"))
+        store.write_backlog_rejects(rejects, label)
+        stored = store.events(exclude=label)
+        candidates = written(ev.dedup_messages(valid_messages(parsed)), f"{scratch}/candidates")
+        new = ev.insert_if_absent(candidates, stored, candidate_rows=candidates.count())
+        store.write_events(ev.new_event_rows(new, ev.next_id_start(stored), received_at), label)
     return {"stored": store.spark.read.parquet(f"{store.root}/events/batch={label}").count()}
+
+
+def ingest_inbox(inbox: str, store: EventStore, label: str, received_at: datetime | None = None) -> dict:
+    """Create the event table if it is absent, then ingest the JSON Lines files below ``inbox``.
+
+    Starting again over the same files stores and rejects nothing more.
+    ``received_at`` is the current UTC time by default.
+    """
+    store.create_if_absent()
+    return ingest_batch(read_message_files(store.spark, inbox), store, label, received_at or utc_now())

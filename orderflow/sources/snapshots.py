@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
+#: Version folders that this process has published.
+_published: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,9 +69,23 @@ def publish(df: DataFrame, root: str, version: int | None = None) -> int:
     if version is None:
         version = max(all_versions(spark, root), default=0) + 1
     df.write.mode("errorifexists").parquet(version_path(root, version))
+    _published.add(version_path(root, version))
     return version
 
 
+def drop_superseded(spark: SparkSession, root: str) -> int:
+    """Delete the versions that this process published and that a newer complete one replaces.
+
+    Versions of other runs stay.  Call it when nothing reads the older versions any more.
+    """
+    fs, _ = _fs(spark, root)
+    old = [p for p in (version_path(root, v) for v in complete_versions(spark, root)[:-1]) if p in _published]
+    for path in old:
+        fs.delete(_fs(spark, path)[1], True)
+        _published.discard(path)
+    return len(old)
+
+
 def publish_many(df: DataFrame, root: str, version_col: str, versions: list[int]) -> None:
     """Write several versions of the table at ``root`` in one job.
 

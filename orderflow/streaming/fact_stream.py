@@ -20,6 +20,7 @@ from orderflow import schemas
 from orderflow.functions.temporal import utc_now
 from orderflow.operators.lead_time import lead_times
 from orderflow.plans.fact_load import check_unique, fact_after_load, next_attempt
+from orderflow.session import scratch_dir, written
 from orderflow.sources import snapshots
 
 
@@ -44,10 +45,11 @@ def start_fact_stream(spark: SparkSession, shipments_dir: str, orders: DataFrame
         received = s.read.schema(schemas.SHIPMENTS).option("recursiveFileLookup", "true").parquet(shipments_root)
         touched = s.read.schema(schemas.SHIPMENTS).parquet(f"{shipments_root}/batch={batch_id:010d}").select("order_id").distinct()
         some = (lambda df: df.join(touched, "order_id", "left_semi")) if caught_up else (lambda df: df)
-        source = lead_times(some(orders), some(received), as_of).checkpoint(eager=True)
-        check_unique(source, ["order_id"])
-        current = snapshots.read_latest(s, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
-        snapshots.publish(fact_after_load(current, source, clock(), source.count()), fact_root, attempt)
+        with scratch_dir(s, "lead_times") as scratch:
+            source = written(lead_times(some(orders), some(received), as_of), scratch)
+            check_unique(source, ["order_id"])
+            current = snapshots.read_latest(s, fact_root, schemas.LEAD_TIME_FACT, initial_fact)
+            snapshots.publish(fact_after_load(current, source, clock(), source.count()), fact_root, attempt)
         caught_up = True
 
     return (stream.writeStream.foreachBatch(process)

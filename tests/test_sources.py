@@ -9,7 +9,7 @@ from orderflow import schemas
 from orderflow.operators.merge import with_defaults
 from orderflow.session import configure
 from orderflow.sources import snapshots
-from orderflow.sources.messages import read_message_files
+from orderflow.sources.messages import number_lines, read_message_files, stream_message_files
 
 
 def write_files(folder):
@@ -33,15 +33,56 @@ def test_read_message_files(spark, tmp_path):
     assert [f.name for f in df.schema.fields] == schemas.MESSAGE_LINES.fieldNames()
 
 
-def test_read_message_files_as_a_stream(spark, tmp_path):
+def test_a_large_file_is_read_by_several_tasks_and_numbered_throughout(spark, tmp_path):
+    configure(spark)
+    (tmp_path / "in").mkdir()
+    # Made-up lines of uneven length; each names its own place.
+    lines = [f"{n} " + "x" * (n * 7 % 90) for n in range(5000)]
+    (tmp_path / "in" / "large.jsonl").write_text("\n".join(lines) + "\n")
+    (tmp_path / "in" / "small.jsonl").write_text("0 a\r1 b\r\n2 c")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(str(tmp_path / "in" / "large.jsonl")).rdd.getNumPartitions() > 5
+        got = read_message_files(spark, str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 5003
+    assert all(row["line_no"] == int(row["line"].split()[0]) for row in got)
+
+
+def test_message_files_as_a_stream(spark, tmp_path):
     configure(spark)
     write_files(tmp_path / "in")
-    out = str(tmp_path / "out")
-    q = (read_message_files(spark, str(tmp_path / "in"), streaming=True, max_files_per_trigger=1)
-         .writeStream.format("parquet").option("path", out)
+    got = []
+    q = (stream_message_files(spark, str(tmp_path / "in"), max_files_per_trigger=1).writeStream
+         .foreachBatch(lambda batch, _: got.append({(r["line_no"], r["line"]) for r in number_lines(batch).collect()}))
          .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
-    assert spark.read.parquet(out).count() == 6
+    assert sorted(map(len, got)) == [0, 1, 2, 3]
+    assert {(0, '{"x":1}'), (1, ""), (2, '  {"y":2}\t')} in got
+
+
+def test_inbox_is_ingested_once_whatever_the_files(spark, tmp_path):
+    from test_messages import SIX
+
+    from orderflow.plans.ingest import ingest_inbox
+    from orderflow.sources.event_store import EventStore
+
+    configure(spark)
+    # The made-up messages in one file and in two, each time with a broken line.
+    for name, files in (("one", [SIX + ["{broken"]]), ("two", [SIX[:2], ["{broken"] + SIX[2:]])):
+        inbox = tmp_path / name
+        inbox.mkdir()
+        for n, lines in enumerate(files):
+            (inbox / f"{n}.jsonl").write_text("\n".join(lines) + "\n")
+        store = EventStore(spark, str(tmp_path / f"store-{name}"))
+        assert ingest_inbox(str(inbox), store, "b1")["stored"] == 6
+        first = sorted(map(tuple, store.events().collect()))
+        again = ingest_inbox(str(inbox), store, "b2")
+        assert again["stored"] == 0 and store.dead_letters().count() == 1
+        assert sorted(map(tuple, store.events().collect())) == first
+        assert sorted(row[4 + 1] for row in first) == sorted(SIX) and all(row[-1] is not None for row in first)
 
 
 def test_init_table_and_defaults(spark, tmp_path):
