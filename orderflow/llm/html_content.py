@@ -212,7 +212,8 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     """
     named = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), host_of(F.col("url").cast("string")).alias("host"), F.col("html").cast("string").alias("html"))
     first = named.where("host is not null and length(html) > 0").groupBy("host").agg(F.min("page_id").alias("page_id"))
-    references = named.join(first, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("reference"))
+    # Both tables per host are written first: Spark splits a large host's pages over tasks only in a join of plain shuffles.
+    references = materialize(named.join(first, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("reference")), "reference-pages")
     aligned = materialize(named.join(references, "host", "left").select("page_id", "url", "host", "html", "reference").mapInArrow(
         _align, "page_id long, url string, host string, blocks array<struct<slot int, text string>>"), "page-blocks")
 
@@ -221,9 +222,9 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     totals = articles.groupBy("host").agg(F.countDistinct("article").alias("pages"))
     seen = articles.select("host", "article", F.explode("blocks").alias("block")).where("block.slot is not null").select(
         "host", "article", F.xxhash64("block.slot", "block.text").alias("place")).distinct()
-    constant = (seen.groupBy("host", "place").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    constant = materialize(seen.groupBy("host", "place").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
                 .join(totals, "host").where(F.col("n") >= template_share * F.col("pages"))
-                .groupBy("host").agg(F.collect_list("place").alias("template")))  # at most the places of one page, by the share
+                .groupBy("host").agg(F.collect_list("place").alias("template")), "host-templates")  # at most the places of one page, by the share
     content = F.when(F.col("template").isNull(), F.col("blocks")).otherwise(
         F.filter("blocks", lambda block: ~F.array_contains("template", F.xxhash64(block["slot"], block["text"]))))
     text = F.array_join(F.transform(content, lambda block: block["text"]), " ")
