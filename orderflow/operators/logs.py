@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.pii import has_cpf, mask_cpf, redact
@@ -12,6 +12,9 @@ from orderflow.functions.temporal import ntz
 from orderflow.sources import snapshots
 
 LOG_COLUMNS = ["logged_at", "service", "host", "level", "message", "customer_address"]
+_SPACE = " \t\n\r\x0b\x0c"
+#: A whole number after the word erro, error or SQL, neither touching a further letter, digit or underscore.
+_CODE = r"(?<![\p{L}\p{N}_])(?i:erro|error|sql)\s+(-?[0-9]+)(?![\p{L}\p{N}_])"
 
 
 def recent_logs(logs: DataFrame, service: str, minutes: int, as_of: datetime) -> DataFrame:
@@ -46,8 +49,40 @@ def export_masked(logs: DataFrame, root: str) -> DataFrame:
     return logs.sparkSession.read.schema(masked.schema).parquet(snapshots.version_path(root, version))
 
 
+def error_rows(logs: DataFrame) -> DataFrame:
+    """Rows of level ERROR, whatever its case and outer white space."""
+    return logs.where(F.upper(F.btrim(F.col("level"), F.lit(_SPACE))) == F.lit("ERROR"))
+
+
 def error_counts(logs: DataFrame) -> DataFrame:
     """Error rows per service and hour, and the distinct hosts among them."""
-    err = logs.where(F.upper(F.btrim(F.col("level"), F.lit(" \t\n\r\x0b\x0c"))) == F.lit("ERROR"))
-    return (err.groupBy("service", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour"))
+    return (error_rows(logs).groupBy("service", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour"))
                .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct("host").alias("hosts")))
+
+
+def recurring_errors(logs: DataFrame, least_days: int = 2) -> DataFrame:
+    """Errors of a service with the same wording, numbers aside, on at least ``least_days`` dates.
+
+    The signature is the message's first line with every run of digits as one
+    ``#``, so ids and taxpayer numbers neither split a group nor show.
+    """
+    first_line = F.regexp_extract("message", r"^[^\n\r]*", 0)
+    signature = F.btrim(F.regexp_replace(first_line, "[0-9]+", "#"), F.lit(_SPACE))
+    return (error_rows(logs).where(F.col("message").isNotNull()).groupBy("service", signature.alias("signature"))
+            .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct(F.to_date("logged_at")).alias("days"), F.count_distinct("host").alias("hosts"),
+                 F.min("logged_at").alias("first_seen"), F.max("logged_at").alias("last_seen"))
+            .where(F.col("days") >= least_days))
+
+
+def error_codes(text: Column) -> Column:
+    """Distinct error codes that a text names, such as ``1205`` in "SQL 1205"."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_CODE), F.lit(1)))
+
+
+def error_code_coverage(logs: DataFrame, runbooks: DataFrame) -> DataFrame:
+    """Every error code in the logs, how often it occurs, and the runbooks that name it (maybe none)."""
+    seen = (error_rows(logs).select("service", "logged_at", F.explode(error_codes(F.col("message"))).alias("code")).groupBy("code")
+            .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct("service").alias("services"), F.max("logged_at").alias("last_seen")))
+    named = (runbooks.select("doc_id", F.explode(error_codes(F.col("body"))).alias("code")).groupBy("code")
+             .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids")))
+    return seen.join(named, "code", "left").withColumn("doc_ids", F.coalesce("doc_ids", F.array().cast("array<bigint>")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.text import simple_lower
 from orderflow.functions.messages import valid_messages, with_parsed_message
 from orderflow.operators import events as ev
+from orderflow.operators import history
 from orderflow.operators.quality import flag_repeated_keys
 from orderflow.plans import ingest
 from orderflow.session import configure, new_work_dir
@@ -220,6 +221,21 @@ def event_ingest_with_backlog(spark: SparkSession, root: str) -> DataFrame:
     return store.events().select(*ev.EVENT_FIELDS)
 
 
+def _all_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events and those that the feed adds, without writing them."""
+    return _read(spark, root, "order_events").select(*ev.EVENT_FIELDS).unionByName(insert_if_absent(spark, root).select(*ev.EVENT_FIELDS))
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status history of every order from the changes that its events report."""
+    return history.status_history(history.status_changes(_all_events(spark, root)))
+
+
+def shipping_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that the events and the shipment extract report as shipped, and those that only one of them does."""
+    return history.reconcile_shipments(_all_events(spark, root), _read(spark, root, "shipments"))
+
+
 def dead_letter_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Failures per day with a running total (one row per day, so the window is small)."""
     daily = (_read(spark, root, "failed_lines").groupBy(F.to_date("failed_at").alias("day"))

@@ -55,6 +55,16 @@ def log_error_counts(spark: SparkSession, root: str) -> DataFrame:
     return lg.error_counts(_read(spark, root, "service_logs"))
 
 
+def recurring_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Errors that keep coming back, by service and wording: what to fix for good."""
+    return lg.recurring_errors(_read(spark, root, "service_logs"))
+
+
+def error_code_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Error codes in the logs with the current runbooks that name them: where a procedure is missing."""
+    return lg.error_code_coverage(_read(spark, root, "service_logs"), runbook_latest_revisions(spark, root))
+
+
 def search_runbooks(spark: SparkSession, root: str) -> DataFrame:
     return rb.search(_read(spark, root, "runbooks"), KEYWORD)
 
@@ -102,6 +112,15 @@ FROM service_logs WHERE upper(trim(level, chr(32) || chr(9) || chr(10) || chr(13
 GROUP BY 1, 2
 """
 
+RECURRING_ERRORS_SQL = r"""
+SELECT service, trim(regexp_replace(regexp_extract(message, '^[^\n\r]*'), '[0-9]+', '#', 'g'), chr(32) || chr(9) || chr(11) || chr(12)) AS signature,
+  count(*) AS errors, count(DISTINCT CAST(logged_at AS DATE)) AS days, count(DISTINCT host) AS hosts,
+  min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM service_logs
+WHERE upper(trim(level, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) = 'ERROR' AND message IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT CAST(logged_at AS DATE)) >= 2
+"""
+
 PII_EXPOSURE_BY_SERVICE_SQL = r"""
 SELECT service,
   count(*) FILTER (WHERE regexp_matches(message,

@@ -37,6 +37,7 @@ CASES = [
     ("dead_letter_backlog_by_day", eq.dead_letter_backlog_by_day, eq.DEAD_LETTER_BACKLOG_BY_DAY_SQL, None),
     ("recent_logs", lq.recent_logs, lq.RECENT_LOGS_SQL, None),
     ("log_error_counts", lq.log_error_counts, lq.LOG_ERROR_COUNTS_SQL, None),
+    ("recurring_errors", lq.recurring_errors, lq.RECURRING_ERRORS_SQL, None),
     ("pii_exposure_by_service", lq.pii_exposure_by_service, lq.PII_EXPOSURE_BY_SERVICE_SQL, None),
     ("runbook_latest_revisions", lq.runbook_latest_revisions, lq.RUNBOOK_LATEST_REVISIONS_SQL, None),
     ("search_runbooks", lq.search_runbooks, lq.SEARCH_RUNBOOKS_SQL, None),
