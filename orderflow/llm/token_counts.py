@@ -68,5 +68,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, cache: str
     counted = texts.select("digest", "text").mapInArrow(_count(tokenizer), "digest binary, n_tokens long")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
 
-    counts = open_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    # Written before the join, so that Spark can split the rows of a text with very many copies over tasks.
+    counts = materialize(open_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "text-counts")
     return facts.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
