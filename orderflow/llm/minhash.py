@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     described = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _describe(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>, minima binary"), "shingle-sets")
     known = described.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    # Written before the joins, so that Spark can split a class with very many copies over tasks.
+    classes = materialize(known.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
     first = known.join(classes.withColumnRenamed("class_id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
     copies = known.select(F.col("doc_id").alias("a"), "digest").join(classes, "digest").select("a", F.col("class_id").alias("b")).where("a <> b")
 
