@@ -4,7 +4,8 @@
    universal hash functions over it.  Documents with equal sets collapse into
    one class, so exact copies cost nothing further.
 2. Minima are cut into bands.  Classes that share a band and whose signatures
-   don't rule out a link form a candidate group.
+   don't rule out a link are in one candidate group.  A band's classes are first
+   tested against the least of them, then those still apart with each other.
 3. Within a candidate group, blocks of classes are compared on their full
    sets.  A task holds two blocks, never a whole group, and returns only the
    links that join classes it hasn't joined yet, never all pairs.
@@ -106,6 +107,49 @@ def _plausible(least: float):
     return run
 
 
+def _signature_links(least: float):
+    """Links that join plausible pairs of classes within the groups (grp, i, j) of sorted rows (see :func:`_plausible`)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            group = np.stack([table[c].to_numpy() for c in ("grp", "i", "j")])
+            starts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
+            whole = int(starts[-1]) if len(starts) else 0  # the last group may go on in the next batch
+            rest = table.slice(whole)
+            if whole:
+                yield links(table.slice(0, whole))
+        if rest is not None and rest.num_rows:
+            yield links(rest)
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        grp, i, j, side, doc_id, joined = (table[c].to_numpy() for c in ("grp", "i", "j", "side", "doc_id", "joined"))
+        minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint8).reshape(len(grp), -1)
+        names, label = np.unique(joined, return_inverse=True)
+        parent = np.arange(len(names))
+
+        def root(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        found, now = [], label
+        for step in range(1, len(grp)):
+            near = (grp[step:] == grp[:-step]) & (i[step:] == i[:-step]) & (j[step:] == j[:-step])
+            if not near.any():
+                break
+            at = np.flatnonzero(near & (now[step:] != now[:-step]) & ((i == j)[step:] | (side[step:] != side[:-step])))
+            hits = at[(minima[at] == minima[at + step]).mean(axis=1) >= least]
+            for k in hits.tolist():
+                if (one := root(label[k])) != (other := root(label[k + step])):
+                    parent[max(one, other)] = min(one, other)
+                    found.append((doc_id[k], doc_id[k + step]))
+            if len(hits):
+                now = np.array([root(x) for x in range(len(names))])[label]
+        return pa.RecordBatch.from_arrays([pa.array([pair[n] for pair in found], pa.int64()) for n in (0, 1)], ["a", "b"])
+    return run
+
+
 def _overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all ``sets`` with all ``others``, as products of 0/1 matrices."""
     values, column = np.unique(np.concatenate([*sets, *others]), return_inverse=True)
@@ -147,14 +191,44 @@ def _links(percent: int):
     return run
 
 
-def _compare(members: DataFrame, pairs_of_blocks: DataFrame, percent: int) -> DataFrame:
-    """Links found by comparing the given pairs of blocks of each candidate group."""
+def _pair_up(members: DataFrame, pairs_of_blocks: DataFrame) -> DataFrame:
+    """The members of both blocks (side 0 and 1, or 0 alone for a block with itself) of each given pair (grp, i, j)."""
     sides = pairs_of_blocks.select("grp", "i", "j", F.explode(F.when(F.col("i") == F.col("j"), F.array(F.struct(F.lit(0).alias("side"), F.col("i").alias("block"))))
                                    .otherwise(F.array(F.struct(F.lit(0).alias("side"), F.col("i").alias("block")), F.struct(F.lit(1).alias("side"), F.col("j").alias("block"))))).alias("s"))
-    rows = sides.select("grp", "i", "j", "s.side", "s.block").join(members, ["grp", "block"])
+    return sides.select("grp", "i", "j", "s.side", "s.block").join(members, ["grp", "block"])
+
+
+def _compare(members: DataFrame, pairs_of_blocks: DataFrame, percent: int) -> DataFrame:
+    """Links found by comparing the given pairs of blocks of each candidate group."""
+    rows = _pair_up(members, pairs_of_blocks)
     return rows.select("grp", "i", "j", "side", "doc_id", "joined", "shingles").groupBy("grp", "i", "j").applyInPandas(_links(percent), "a long, b long")
 
 
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of a group's blocks, and single blocks as pairs with themselves, that hold classes not joined yet."""
+    span = members.groupBy("grp", "block").agg(F.min("joined").alias("low"), F.max("joined").alias("high"))
+    one, other = span.toDF("grp", "i", "low", "high"), span.toDF("grp", "j", "low_j", "high_j")
+    return one.join(other, "grp").where("i <= j and (low <> high or low_j <> high_j or low <> low_j)").select("grp", "i", "j")
+
+
+def _candidate_links(first: DataFrame, least: float) -> DataFrame:
+    """Links that join all classes which share a band and have plausible signatures (see :func:`_plausible`)."""
+    banded = materialize(first.select("doc_id", F.explode("bands").alias("band")), "bands")
+    pivots = materialize(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    pairs = banded.join(pivots.select("band", "a"), "band").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    minima = first.select("doc_id", "minima")
+    signed = pairs.join(minima.toDF("a", "one"), "a").join(minima.toDF("b", "other"), "b")
+    links = materialize(signed.mapInPandas(_plausible(least), "a long, b long"), "plausible-pairs")
+
+    # A class unlike the least one of its band may still be like others there.
+    joined = connected_components(links).toDF("doc_id", "joined")
+    shared = materialize(banded.join(pivots.where("n > 2").select("band", "n"), "band").join(joined, "doc_id", "left")
+                         .select(F.col("band").alias("grp"), F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).cast("int").alias("block"),
+                                 "doc_id", F.coalesce("joined", "doc_id").alias("joined")), "shared-bands")
+    rows = _pair_up(shared, _open_pairs(shared)).join(minima, "doc_id").select("grp", "i", "j", "side", "doc_id", "joined", "minima")
+    return links.union(rows.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(_signature_links(least), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` % in common.
 
@@ -173,15 +247,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = known.join(classes.withColumnRenamed("class_id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
     copies = known.select(F.col("doc_id").alias("a"), "digest").join(classes, "digest").select("a", F.col("class_id").alias("b")).where("a <> b")
 
-    # Candidate groups: each band's classes are tied to the least of them, unless signatures rule a link out.
-    # The bound lies below the wanted similarity, as two linked sets may each be further from the least one.
-    banded = materialize(first.select("doc_id", F.explode("bands").alias("band")), "bands")
-    pivots = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    pairs = banded.join(pivots, "band").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    minima = first.select("doc_id", "minima")
-    signed = pairs.join(minima.toDF("a", "one"), "a").join(minima.toDF("b", "other"), "b")
-    candidates = signed.mapInPandas(_plausible(percent / 100 - 0.3), "a long, b long")
-    groups = connected_components(candidates)
+    # The bound lies well below the wanted similarity, so that signatures rule out no link by chance.
+    groups = connected_components(_candidate_links(first, percent / 100 - 0.3))
 
     members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
     sizes = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -202,9 +269,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         joined = connected_components(links)
         state = materialize(large.join(joined.select(F.col("node").alias("doc_id"), F.col("component").alias("joined")), "doc_id", "left")
                             .withColumn("joined", F.coalesce("joined", "doc_id")), "candidate-sets")
-        span = state.groupBy("grp", "block").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("block > 0")
-        one, other = span.toDF("grp", "i", "low", "high"), span.toDF("grp", "j", "low_j", "high_j")
-        open_pairs = one.join(other, "grp").where("i < j and (low <> high or low_j <> high_j or low <> low_j)").select("grp", "i", "j")
+        open_pairs = _open_pairs(state).where("i > 0 and i < j")
         links = links.union(_compare(state, open_pairs, percent))
 
     components = connected_components(links.union(copies))

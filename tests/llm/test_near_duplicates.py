@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import permutations
 
+import numpy as np
 import pytest
 
 from orderflow.llm.components import connected_components
-from orderflow.llm.minhash import keep_first_of_near_duplicates, near_duplicates
+from orderflow.llm.minhash import ROWS_PER_BAND, _band_keys, keep_first_of_near_duplicates, near_duplicates, shingle_set, signature
 
 SCHEMA = "doc_id long, text string, digest string, node long, component long, joined long"
 
@@ -82,6 +84,40 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert got == expected(rows, 2, 80)
 
 
+def test_versions_are_linked_where_every_shared_band_has_an_unlike_smaller_document(spark):
+    """Made-up short texts of six word pairs each share one band with both versions and are like neither."""
+    words = [f"w{n}" for n in range(120)]
+    one, other = " ".join(words), " ".join(words[:50] + ["new"] + words[51:80] + ["newer"] + words[81:110] + ["newest"] + words[111:])
+    keys = lambda text: _band_keys(signature(shingle_set(text, 2)))
+    pairs = sorted(" ".join(pair) for pair in shingles(one, 2) & shingles(other, 2))
+    values = np.array([signature(shingle_set(pair, 2)) for pair in pairs])
+    short = []
+    for band in np.flatnonzero(keys(one) == keys(other)):
+        least = {pairs[k] for k in values[:, band * ROWS_PER_BAND:(band + 1) * ROWS_PER_BAND].argmin(axis=0)}
+        short.append(next(text for text in map(" ".join, permutations(sorted(least))) if keys(text)[band] == keys(one)[band]))
+    rows = [*enumerate(short), (1000, one), (1001, other)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, rows), 2, 80).collect()}
+    assert short and got == expected(rows, 2, 80) and got[1001] == 1000
+
+
+def test_large_templated_family_keeps_its_links(spark, monkeypatch):
+    """Made-up forms that are about a third alike, with a close version of some; bands are compared in several blocks."""
+    monkeypatch.setattr("orderflow.llm.minhash.BLOCK", 4)
+    rng = random.Random(3)
+    form = [f"w{n}" for n in range(120)]
+    rows = []
+    for n in range(300):
+        start = rng.randrange(60)
+        words = [word if start <= k < start + 62 else f"n{rng.randrange(10**6)}" for k, word in enumerate(form)]
+        rows.append((n, " ".join(words)))
+        if n % 10 == 0:
+            for k in rng.sample(range(120), 4):
+                words[k] = f"v{rng.randrange(10**6)}"
+            rows.append((10_000 + n, " ".join(words)))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, rows), 2, 80).collect()}
+    assert all(got[10_000 + n] == got[n] for n in range(0, 300, 10))
+
+
 def test_row_without_id_is_its_own_group(spark):
     got = near_duplicates(frame(spark, [(None, "a b c"), (4, "a b c"), (7, "a b c")]), 2).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (4, 4, True), (7, 4, False)]
