@@ -57,43 +57,46 @@ def add_degrees(docs: DataFrame, model: dict[str, list[float]]) -> DataFrame:
 
 
 def fit_steps(sized: DataFrame, shares: list[float], budget: float | None = None, least: float = 0.0,
-              tolerance: float = 0.002, max_steps: int = 60) -> list[list[float]]:
+              tolerance: float = 0.002) -> list[list[float]]:
     """Projected gradient steps for the rates of all documents, from a rate of 1.
 
     Minimises the squared differences between the domains' expected tokens and
-    ``shares`` of ``budget``, each relative to its target.  A step moves every
-    rate by the mean, over the document's domains, of one number per domain, and
-    keeps it from falling below ``least``.  Steps end at the targets, or where
-    they lead no further.  So the list of these numbers says all about
-    the rates, and :func:`rate` recomputes them anywhere.  Without a budget, it
-    is large enough that no domain has to lose tokens.
+    ``shares`` of ``budget``, each relative to its target.  Returns the domains'
+    tokens at a rate of 1, relative to their targets, and then one number per
+    domain for each step: its remaining gap, relative to its target.  A step
+    moves every rate by the mean of the gaps over the document's domains, divided
+    by the same mean of the tokens, so rare domains move as fast as common ones
+    and no step overshoots.  It keeps rates from falling below ``least``.
+    Steps end when all domains are within ``tolerance`` of the budget, or when
+    none of the others closes a thousandth of its gap any more.  So the list says
+    all about the rates, and :func:`rate` recomputes them anywhere.  Without a
+    budget, it is large enough that no domain has to lose tokens.
     """
-    count = range(len(shares))
-    degree = [F.get("degrees", F.lit(k)) for k in count]
-    first = sized.agg(*[F.sum(F.col("n_tokens") * degree[k]).alias(f"t{k}") for k in count],
-                      *[F.sum(F.col("n_tokens") * degree[k] * degree[j]).alias(f"g{k}_{j}") for k in count for j in count]).first()
-    totals = [first[f"t{k}"] or 0.0 for k in count]
+    expected = lambda rates: list(sized.select("n_tokens", "degrees", rates.alias("rate")).agg(
+        *[F.sum(F.col("n_tokens") * F.get("degrees", F.lit(k)) * F.col("rate")) for k in range(len(shares))]).first())
+    totals = [total or 0.0 for total in expected(F.lit(1.0))]
     if not sum(totals):
         return []
     budget = budget or max(total / share for total, share in zip(totals, shares) if share > 0)
     targets = [max(share * budget, 1.0) for share in shares]
-    size = max(sum(first[f"g{k}_{j}"] / math.sqrt(targets[k] * targets[j]) for j in count) for k in count)
-    steps: list[list[float]] = []
-    while len(steps) < max_steps and max(abs(total - target) / budget for total, target in zip(totals, targets)) > tolerance:
-        steps.append([(target - total) / target / size for total, target in zip(totals, targets)])
-        now = sized.select("n_tokens", "degrees", rate(steps, least).alias("rate")).agg(*[F.sum(F.col("n_tokens") * degree[k] * F.col("rate")) for k in count]).first()
-        before, totals = totals, list(now)
-        if max(abs(total - last) for total, last in zip(totals, before)) < 1e-5 * budget:
-            break
+    gaps = [target - total for total, target in zip(totals, targets)]
+    steps = [[total / target for total, target in zip(totals, targets)]]
+    moving = True
+    while moving and max(map(abs, gaps)) > tolerance * budget:
+        steps.append([gap / target for gap, target in zip(gaps, targets)])
+        before, gaps = gaps, [target - total for total, target in zip(expected(rate(steps, least)), targets)]
+        moving = any(abs(gap) > tolerance * budget and abs(gap - last) > 1e-3 * abs(gap) for gap, last in zip(gaps, before))
     return steps
 
 
 def rate(steps: list[list[float]], least: float = 0.0) -> Column:
-    """A document's rate after the given steps, from its ``degrees``."""
-    out = F.lit(1.0)
-    for step in steps:
-        out = F.greatest(F.lit(float(least)), out + sum((F.get("degrees", F.lit(k)) * x for k, x in enumerate(step[1:], 1)), F.get("degrees", F.lit(0)) * step[0]))
-    return out
+    """A document's rate after the given steps (see :func:`fit_steps`), from its ``degrees``."""
+    if len(steps) < 2:
+        return F.lit(1.0)
+    mean = lambda numbers: sum((F.get("degrees", F.lit(k)) * x for k, x in enumerate(numbers[1:], 1)), F.get("degrees", F.lit(0)) * numbers[0])
+    moves = [F.split(F.lit(",".join(map(repr, gaps))), ",").cast("array<double>") for gaps in zip(*steps[1:])]
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 2)), F.lit(1.0), lambda now, at: F.greatest(
+        F.lit(float(least)), now + mean([F.get(gaps, at) for gaps in moves]) / mean(steps[0])))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float | None = None) -> DataFrame:
@@ -108,7 +111,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     sized = materialize(add_degrees(docs.select("doc_id", F.col("text").cast("string").alias("text")), model).drop("text"), "domain-degrees")
     steps = fit_steps(sized, list(targets.values()), budget)
     names = F.array(*map(F.lit, targets))
-    return sized.select("doc_id", "n_tokens", F.map_from_arrays(names, "degrees").alias("degrees"), rate(steps).alias("rate"))
+    return sized.withColumn("rate", rate(steps)).select("doc_id", "n_tokens", F.map_from_arrays(names, "degrees").alias("degrees"), "rate")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float | None = None, least: float = 0.0) -> DataFrame:

@@ -32,6 +32,14 @@ def test_rates_meet_the_targets(tables):
     assert shares(rows) == pytest.approx({"sea": 0.6, "law": 0.4}, abs=0.02)
 
 
+def test_rare_domain_meets_its_target(spark, tables):
+    """Made-up documents, three in a thousand about law."""
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(n, " ".join(rng.choices(DOMAINS["law" if n % 1000 < 3 else "sea"], k=30))) for n in range(4000)], "doc_id long, text string")
+    rows = mixing_rates(docs, tables[1], {"sea": 0.84, "law": 0.16}).collect()
+    assert shares(rows) == pytest.approx({"sea": 0.84, "law": 0.16}, abs=0.005)
+
+
 def test_budget_limits_all_tokens(tables):
     rows = mixing_rates(*tables, {"sea": 0.5, "law": 0.5}, budget=4000).collect()
     assert sum(r["n_tokens"] * r["rate"] for r in rows) == pytest.approx(4000, rel=0.05)
