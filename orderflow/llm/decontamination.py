@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ((0, 2, 5, 6, 7, 8), (0, 1, 3, 4, 7, 9))
+MASKS = ((0, 1, 2, 4, 7, 8), (0, 3, 4, 5, 7, 9))
 #: Words of a verified passage, and of the shortest benchmark text that can match.
 PASSAGE, SHORTEST = 13, 10
 FILTER_BITS = 2**21

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from orderflow.llm.decontamination import PASSAGE, SHORTEST, drop_contaminated, find_contamination
 
@@ -47,6 +48,19 @@ def test_found_passages_equal_those_of_all_places(spark):
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_passages_are_found_wherever_words_are_replaced(spark):
+    """All ways to replace two of 13 words, one of 11 or 12, and none of ten, inside other text."""
+    items = {length: [f"b{length}x{n}" for n in range(length)] for length in (10, 11, 12, 13)}
+    docs = []
+    for length, replaced in ((10, 0), (11, 1), (12, 1), (13, 2)):
+        for places in combinations(range(length), replaced):
+            passage = ["new" if n in places else word for n, word in enumerate(items[length])]
+            docs.append((len(docs), " ".join(["before"] * 15 + passage + ["after"] * 15), length))
+    frame = spark.createDataFrame(docs, "doc_id long, text string, length int")
+    benchmark = spark.createDataFrame([(length, " ".join(item)) for length, item in items.items()], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_contamination(frame, benchmark).collect()} == {(d, length) for d, _, length in docs}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some text")], "item_id long, text string")
