@@ -205,8 +205,10 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     ``pages`` needs page_id, url and html; other columns are ignored.  White
     space inside a block becomes one space, and blocks are joined by one space.
     A place is template if the same text stands there on ``template_share`` of
-    the host's pages, and on ``min_pages`` of them at least; pages with the same
-    longest block count as one, so copies of an article don't turn it into template.
+    the host's pages, and on ``min_pages`` of them at least.  Pages with the same
+    longest block count as one, so copies of an article don't turn it into template;
+    blocks that ``template_share`` of the pages hold, such as a long legal notice,
+    don't count for this.
     Pages without a usable URL are taken by their markup alone.  Returns one row
     per input row: page_id, url, text (empty if there is none) and n_chars.
     """
@@ -217,8 +219,16 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     aligned = materialize(named.join(references, "host", "left").select("page_id", "url", "host", "html", "reference").mapInArrow(
         _align, "page_id long, url string, host string, blocks array<struct<slot int, text string>>"), "page-blocks")
 
-    longest = F.array_max(F.transform("blocks", lambda block: F.struct(F.length(block["text"]), F.xxhash64(block["text"]).alias("hash"))))["hash"]
-    articles = aligned.where("host is not null and size(blocks) > 0").select("host", longest.alias("article"), "blocks")
+    hashes = F.array_distinct(F.transform("blocks", lambda block: F.xxhash64(block["text"])))
+    filled = aligned.where("host is not null and size(blocks) > 0")
+    sizes = filled.groupBy("host").agg(F.count("*").alias("pages"))
+    widespread = materialize(filled.select("host", F.explode(hashes).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+                  .join(sizes, "host").where(F.col("n") >= template_share * F.col("pages"))
+                  .groupBy("host").agg(F.collect_list("hash").alias("widespread")), "widespread-blocks")
+    telling = F.filter(F.transform("blocks", lambda block: F.struct(F.length(block["text"]), F.xxhash64(block["text"]).alias("hash"))),
+                       lambda block: ~F.array_contains(F.coalesce("widespread", F.array().cast("array<bigint>")), block["hash"]))
+    article = F.coalesce(F.array_max(telling)["hash"], F.xxhash64(hashes))
+    articles = filled.join(widespread, "host", "left").select("host", article.alias("article"), "blocks")
     totals = articles.groupBy("host").agg(F.countDistinct("article").alias("pages"))
     seen = articles.select("host", "article", F.explode("blocks").alias("block")).where("block.slot is not null").select(
         "host", "article", F.xxhash64("block.slot", "block.text").alias("place")).distinct()

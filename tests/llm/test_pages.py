@@ -51,3 +51,12 @@ def test_article_without_template_and_page_furniture(spark):
     assert [text[n] for n in (100, 101, 102, 103)] == ["no host", "", "", "plain <text>"]
     assert sorted(r["n_chars"] for r in got if r["page_id"] == 104) == [8, 249_999]
     assert extract_main_text(frame.limit(0)).collect() == []
+
+
+def test_notice_longer_than_the_articles_is_template(spark):
+    """Made-up pages without telling names; five of them are copies of one article."""
+    notice = "All rights to this made-up text are reserved. " * 20
+    story = lambda n: f"Story {max(n, 4)} of the day."
+    rows = [(n, f"https://legal.example/{n}", f"<body><div>Every page says this.</div><div><p>{story(n)}</p></div><div>{notice}</div></body>") for n in range(30)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {n: story(n) for n in range(30)}
