@@ -24,6 +24,14 @@ def test_dropped_lines_equal_those_counted_by_hand(spark):
     assert drop_boilerplate_lines(frame.limit(0)).collect() == []
 
 
+def test_copies_of_an_article_keep_their_lines(spark):
+    """Made-up hosts: a small one with an article on two pages, and a larger one where copies are a third of the pages."""
+    rows = [(n, "small.example", f"Menu\nstory {max(n, 1)}") for n in range(7)] + [(7, "small.example", "Menu\nstory 6\nmore")]
+    rows += [(100 + n, "large.example", f"Menu\nstory {max(n, 10)}") for n in range(30)]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {n: text.removeprefix("Menu\n") for n, _, text in rows}
+
+
 def test_lines_and_hosts(spark):
     page = "<html><head><style>p {}</style></head><body><p>One <b>bold</b> line<br>two</p><!-- no --><script>x = '<p>'</script></body>"
     row = spark.createDataFrame([(page, "HTTPS://me:pw@Www.Example.org:80/a?b")], "html string, url string").select(
