@@ -19,6 +19,7 @@ from orderflow.llm.html_content import extract_main_text
 from orderflow.llm.line_dedup import drop_boilerplate_lines, host_of, html_lines
 from orderflow.llm.minhash import near_duplicates
 from orderflow.llm.mixing import mixing_rates
+from orderflow.llm.ranked_search import rank_documents
 from orderflow.llm.substring_dedup import remove_repeated_passages
 from orderflow.llm.token_counts import count_tokens
 from orderflow.llm.token_files import encode_corpus
@@ -103,3 +104,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document once passages that appeared earlier are removed."""
     cleaned = remove_repeated_passages(read_corpus(spark, root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that fit each benchmark text best."""
+    return rank_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
