@@ -19,6 +19,7 @@ from orderflow.llm.html_content import extract_main_text
 from orderflow.llm.line_dedup import drop_boilerplate_lines, host_of, html_lines
 from orderflow.llm.minhash import near_duplicates
 from orderflow.llm.mixing import mixing_rates
+from orderflow.llm.ngram_scores import score_texts
 from orderflow.llm.ranked_search import rank_documents
 from orderflow.llm.substring_dedup import remove_repeated_passages
 from orderflow.llm.token_counts import count_tokens
@@ -109,3 +110,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that fit each benchmark text best."""
     return rank_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of all documents under a model learnt from six sevenths of them."""
+    held_out_here = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = score_texts(read_corpus(spark, root, "documents"), ~held_out_here)
+    return scores.select("doc_id", held_out_here.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -117,6 +117,8 @@ def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near pairs among the words of each initial state; rows come sorted by it."""
     def pairs(key: tuple, words: dict[str, int]) -> list[tuple]:
         size, low, high, head, tail = key
+        if all(len(word) > size for word in words):
+            return []
         end = len(tail)
         middles = sorted(word[low:len(word) - end] for word in words)
         found = []
