@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +36,12 @@ from orderflow.llm.common import WordHashes, materialize
 
 SHARE, BASE = 0.01, 50.0
 #: Bytes of text in a chunk, tokens that a task holds, and learnt tokens from which a word is spread over tasks.
-CHUNK_BYTES, TASK_TOKENS, SPREAD_TOKENS = 2**24, 1_000_000, 200_000
-#: Logarithms are kept as 16-bit steps of 1/1800 from -18.
-LOWEST, STEPS = -18.0, 1800.0
+CHUNK_BYTES, TASK_TOKENS, SPREAD_TOKENS = 4 * 2**20, 500_000, 100_000
+#: Logarithms are kept in steps of 1/250 from -18.
+LOWEST, STEPS = -18.0, 250.0
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
-_words = WordHashes(500_000)
+_words = WordHashes()
 _CHUNK = pa.schema([("doc_id", pa.int64()), ("learn", pa.bool_()), ("text", pa.large_string())])
 
 
@@ -48,7 +49,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed chunks of about equal size."""
     def chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _CHUNK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, _CHUNK, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
             out.write_table(pa.Table.from_batches(rows).cast(_CHUNK))
         return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["data"])
 
@@ -111,7 +112,7 @@ def sequences(hashes: np.ndarray, sizes: np.ndarray, learn: np.ndarray, parts: i
     before[firsts] = second[firsts] = START
     later = firsts[sizes > 1] + 1
     second[later] = START
-    middle, first = (before >> np.uint64(32)).astype(np.uint32), (second >> np.uint64(40)).astype(np.uint32)
+    middle, first = (before >> np.uint64(40)).astype(np.uint32), (second >> np.uint64(40)).astype(np.uint32)
     part = ((hashes ^ np.where(np.isin(hashes, spread), before >> np.uint64(17), np.uint64(0))) % np.uint64(parts)).astype(np.int32)
     order = np.lexsort((first, middle, hashes, part))
     steps = [np.r_[len(order) > 0, values[order[1:]] != values[order[:-1]]] for values in (part, hashes, middle, first)]
@@ -172,7 +173,7 @@ def _steps(value: np.ndarray) -> np.ndarray:
 class Trie:
     """Words, the words before each, and the words before these, with what the model's sums need of their counts.
 
-    ``spread`` maps words that other tasks share to their count in all tasks.
+    ``spread`` maps words that other tasks share to their count in all tasks; ids of words are their hashes' low 48 bits.
     """
 
     def __init__(self, words: np.ndarray, pairs: np.ndarray, firsts: np.ndarray, learnt: np.ndarray, total: int, spread: dict[int, int]):
@@ -229,12 +230,19 @@ class Trie:
         return counts, context, value
 
 
-def _bytes_of(*arrays: np.ndarray) -> bytes:
-    return b"".join(array.tobytes() for array in arrays)
+def _packed(*arrays: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(array.tobytes() for array in arrays))
 
 
-def _three_bytes(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+def _low_bytes(values: np.ndarray, size: int) -> np.ndarray:
+    """The low ``size`` bytes of each number."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :size])
+
+
+def _from_low_bytes(data: np.ndarray, size: int) -> np.ndarray:
+    whole = np.zeros((len(data) // size, 8), np.uint8)
+    whole[:, :size] = data.reshape(-1, size)
+    return whole.view(np.uint64)[:, 0]
 
 
 _ANSWER = "chunk long, part int, data binary"
@@ -247,8 +255,8 @@ def _ask(parts: int, spread: np.ndarray):
             for chunk, data in zip(batch["chunk"].to_pylist(), batch["data"]):
                 table, hashes, sizes = _tokens(data.as_buffer())
                 found = sequences(hashes, sizes, table["learn"].to_numpy(), parts, spread)
-                rows = [(chunk, part, _bytes_of(np.array([w.stop - w.start, p.stop - p.start, f.stop - f.start]), found.words[w], found.pairs_of_word[w].astype(np.uint32), found.pairs[p],
-                                                found.firsts_of_pair[p].astype(np.uint32), found.learnt[f].astype(np.uint32), _three_bytes(found.firsts[f])))
+                rows = [(chunk, part, _packed(np.array([w.stop - w.start, p.stop - p.start, f.stop - f.start]), found.pairs_of_word[w].astype(np.uint32), found.firsts_of_pair[p].astype(np.uint32),
+                                              found.learnt[f].astype(np.uint32), _low_bytes(found.words[w], 6), _low_bytes(found.pairs[p], 3), _low_bytes(found.firsts[f], 3)))
                         for part, w, p, f in found.of_tasks()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["chunk", "part", "data"])
     return run
@@ -260,18 +268,18 @@ def _answer(total: int, spread: dict[int, int]):
         keys, sizes, columns = [], [], [[] for _ in range(6)]
         for batch in batches:
             for chunk, part, data in zip(batch["chunk"].to_pylist(), batch["part"].to_pylist(), batch["data"]):
-                data, place = data.as_buffer(), 24
+                data, place = zstandard.decompress(data.as_buffer()), 24
                 words, pairs, firsts = np.frombuffer(data, np.int64, 3).tolist()
-                for column, (kind, n) in zip(columns, ((np.uint64, words), (np.uint32, words), (np.uint32, pairs), (np.uint32, pairs), (np.uint32, firsts), (np.uint8, 3 * firsts))):
+                for column, (kind, n) in zip(columns, ((np.uint32, words), (np.uint32, pairs), (np.uint32, firsts), (np.uint8, 6 * words), (np.uint8, 3 * pairs), (np.uint8, 3 * firsts))):
                     column.append(np.frombuffer(data, kind, n, place))
                     place += column[-1].nbytes
                 keys.append((chunk, part))
                 sizes.append((words, pairs, firsts))
         if not keys:
             return
-        words, pairs_of_word, pairs, firsts_of_pair, learnt, thirds = map(np.concatenate, columns)
+        pairs_of_word, firsts_of_pair, learnt, *ids = map(np.concatenate, columns)
         del columns
-        thirds = thirds.reshape(-1, 3).astype(np.uint32) @ np.array([1, 256, 65536], np.uint32)
+        words, pairs, thirds = (_from_low_bytes(data, size) for data, size in zip(ids, (6, 3, 3)))
         word_of_pair, pair_of_first = np.repeat(np.arange(len(words)), pairs_of_word), np.repeat(np.arange(len(pairs)), firsts_of_pair)
         known = learnt > 0
         of = pair_of_first[known]
@@ -280,7 +288,7 @@ def _answer(total: int, spread: dict[int, int]):
         ends = np.cumsum(np.array(sizes), axis=0)
         for (chunk, part), (w, p, f), (nw, np_, nf) in zip(keys, ends.tolist(), sizes):
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()),
-                                              pa.array([_bytes_of(counts[w - nw:w], contexts[p - np_:p], values[f - nf:f])], pa.binary())], ["chunk", "part", "data"])
+                                              pa.array([_packed(counts[w - nw:w], contexts[p - np_:p], values[f - nf:f])], pa.binary())], ["chunk", "part", "data"])
     return run
 
 
@@ -291,7 +299,7 @@ def _add_up(parts: int, spread: np.ndarray, total: int, learnt_tokens: int, star
         found = sequences(hashes, sizes, table["learn"].to_numpy(), parts, spread)
         counts, contexts, values = np.zeros(len(found.words), np.int64), np.zeros(len(found.pairs), np.uint16), np.zeros(len(found.firsts), np.uint16)
         for data, (_, w, p, f) in zip(rows[1:], found.of_tasks(), strict=True):
-            place = 0
+            data, place = zstandard.decompress(data), 0
             for out, at in ((counts, w), (contexts, p), (values, f)):
                 out[at] = np.frombuffer(data, out.dtype, at.stop - at.start, place)
                 place += out[at].nbytes
@@ -337,8 +345,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     seen in learning), train_tokens (tokens learnt from), base_score (log10
     probability by word counts alone) and score (log10 probability by the model).
 
-    Words are told apart by 64-bit hashes, the words before them by 32 and 24 bits
-    among those that stand in the same place.
+    Words are told apart by hashes of 48 bits and more, the words before them by 24
+    bits among those that stand in the same place.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     chunks = materialize(texts.mapInArrow(_pack, "data binary").select(F.monotonically_increasing_id().alias("chunk"), "data"), "text-chunks")
@@ -348,8 +356,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     words, tokens, texts_learnt, frequent = counts.agg(F.count("*"), F.sum("n"), F.sum(F.when(F.col("word") == end, F.col("n"))),
                                                        F.collect_list(F.when(F.col("n") > SPREAD_TOKENS, F.struct("word", "n")))).first()
     tokens, texts_learnt = tokens or 0, texts_learnt or 0
-    spread = {row["word"] % 2**64: row["n"] for row in frequent}
-    total, parts, names = tokens + words + 1, tokens // TASK_TOKENS + 1, np.array([*spread], np.uint64)
+    names = np.array([row["word"] % 2**64 for row in frequent], np.uint64)
+    spread = {row["word"] % 2**48: row["n"] for row in frequent}
+    total, parts = tokens + words + 1, tokens // TASK_TOKENS + 1
     asked = chunks.mapInArrow(_ask(parts, names), _ANSWER).repartition(parts, "part")
     answers = asked.mapInArrow(_answer(total, spread), _ANSWER)
     start_context = float(np.log10(texts_learnt * (1 + SHARE) + BASE))

@@ -49,7 +49,7 @@ def test_scores_equal_the_written_out_model(spark, monkeypatch, small):
     assert [row[:5] for row in found] == [row[:5] for row in want]
     for one, other in zip(sorted(found, key=lambda row: (str(row[0]), *row[1:])), sorted(want, key=lambda row: (str(row[0]), *row[1:]))):
         assert one[5] == pytest.approx(other[5], abs=1e-6)
-        assert one[6] == pytest.approx(other[6], abs=0.0006 * other[2])
+        assert one[6] == pytest.approx(other[6], abs=0.004 * other[2])
 
 
 def test_learning_nothing_and_no_rows(spark):
