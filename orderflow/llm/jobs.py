@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.common import read_corpus
+from orderflow.llm.common import materialize, read_corpus
 from orderflow.llm.decontamination import find_contamination
 from orderflow.llm.exact_dedup import exact_duplicates
 from orderflow.llm.html_content import extract_main_text
@@ -30,6 +30,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 #: Shares of the tokens per language that the mixture aims at.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
+#: Most labelled documents that a model learns from.
+LABELLED_ROWS = 50_000
 
 
 def tokenizer_path() -> str:
@@ -42,16 +44,22 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def labelled_texts(spark: SparkSession, root: str, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """Documents with their labels, written once; of more than ``most`` labelled ones, those that come first by a hash of doc_id."""
+    chosen = labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *labels.columns).limit(most)
+    return materialize(read_corpus(spark, root, "documents").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+
+
 def toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
     """The toxicity model of the labelled documents that aren't held out."""
     labels = read_corpus(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
-    return train_toxicity(read_corpus(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return train_toxicity(labelled_texts(spark, root, labels))
 
 
 def language_samples(spark: SparkSession, root: str) -> DataFrame:
     """Texts whose language is sure: labelled as good prose, with the language as domain."""
     good = read_corpus(spark, root, "labels").where("quality = 1").select("doc_id")
-    return read_corpus(spark, root, "documents").select("doc_id", "text", F.col("lang").alias("domain")).join(good, "doc_id")
+    return labelled_texts(spark, root, good).select("doc_id", "text", F.col("lang").alias("domain"))
 
 
 def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
