@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.common import materialize
+from orderflow.session import new_work_dir, remove_work_dir, written
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,15 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns (node, component) for the nodes that have an edge to another node;
     edges with a null end and loops count for nothing.  The edges are written
-    to the shared folder after each round.  Rounds grow with the logarithm of
+    to the shared folder after each round, and those of the round before deleted.  Rounds grow with the logarithm of
     a component's diameter; the loop ends when a round changes nothing.
     """
+    spark = edges.sparkSession
     tidy = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    now, before = materialize(tidy, "edges"), None
+    path = new_work_dir(spark, "edges")
+    now, before = written(tidy, path), None
     while True:
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == before or not mark[0]:
             return now.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
                 now.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
-        before = mark
-        now = materialize(_small_star(_large_star(now)), "edges")
+        before, old = mark, path
+        path = new_work_dir(spark, "edges")
+        now = written(_small_star(_large_star(now)), path)
+        remove_work_dir(spark, old)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.common import WordHashes, materialize
 from orderflow.llm.components import connected_components
+from orderflow.operators.id_filter import filter_of, maybe_in, slots_for
 
 ROWS_PER_BAND = 6
 BANDS = 40
@@ -82,8 +83,8 @@ def _describe(size: int):
         import hashlib
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 sets = [shingle_set(text, size) for text in part["text"].to_pylist()]
                 minima = [signature(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_pydict({
@@ -245,7 +246,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Written before the joins, so that Spark can split a class with very many copies over tasks.
     classes = materialize(known.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
     first = known.join(classes.withColumnRenamed("class_id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
-    copies = known.select(F.col("doc_id").alias("a"), "digest").join(classes, "digest").select("a", F.col("class_id").alias("b")).where("a <> b")
+    # Copies belong to their class without a link; a doc_id with several texts links their classes.
+    placed_copies = materialize(known.select("doc_id", "digest").distinct().join(classes, "digest"), "copies")
+    spans = placed_copies.groupBy("doc_id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("high")).where("a < high")
+    same_id = placed_copies.join(spans, "doc_id").select("a", F.col("class_id").alias("b")).where("a < b")
 
     # The bound lies well below the wanted similarity, so that signatures rule out no link by chance.
     groups = connected_components(_candidate_links(first, percent / 100 - 0.3))
@@ -253,8 +257,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
     sizes = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    sets = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                       .join(placed, "doc_id").distinct()
+    placed = materialize(placed, "candidates")
+    slots = slots_for(placed.count())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # The filter loses no candidate, and most other texts are never shuffled.
+    candidates = maybe_in(texts, "doc_id", filter_of(placed, "doc_id", slots), slots)
+    sets = materialize(candidates.join(placed, "doc_id").distinct()
                        .mapInArrow(_with_sets(shingle_words), "doc_id long, grp long, block int, blocks int, shingles binary"), "candidate-sets")
 
     # First every block with itself and with the group's first block: enough for all small groups.
@@ -272,17 +280,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         open_pairs = _open_pairs(state).where("i > 0 and i < j")
         links = links.union(_compare(state, open_pairs, percent))
 
-    components = connected_components(links.union(copies))
-    return (described.join(components, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    components = connected_components(links.union(same_id))
+    grouped = placed_copies.join(components, F.col("class_id") == F.col("node"), "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "class_id")).alias("component_id"))
+    return (described.select("doc_id", "n_shingles").join(grouped.where("component_id <> doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def _with_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 sets = pa.array([shingle_set(text, size).tobytes() for text in part["text"].to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["grp"], part["block"], part["blocks"], sets],
                                                  ["doc_id", "grp", "block", "blocks", "shingles"])
