@@ -37,15 +37,14 @@ def _mark(marks: Column, n: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(marks, 6 * n).bitwiseAND(F.lit(63)).cast("int"))
 
 
-def filter_of(keys: DataFrame, key: str, slots: int) -> DataFrame:
-    """The filter of a key column; nulls aren't in it."""
-    return (keys.where(F.col(key).isNotNull()).select(_slot(F.col(key), slots).alias("slot"), _bits(F.col(key)).alias("bits"))
-            .groupBy("slot").agg(F.bit_or("bits").alias("bits")))
+def filter_of(keys: DataFrame, key: str, slots: int, *also: Column) -> DataFrame:
+    """The filter of a key column, with further aggregates per slot; nulls aren't in it."""
+    return keys.where(F.col(key).isNotNull()).groupBy(_slot(F.col(key), slots).alias("slot")).agg(F.bit_or(_bits(F.col(key))).alias("bits"), *also)
 
 
-def merged(filters: DataFrame) -> DataFrame:
+def merged(filters: DataFrame, *also: Column) -> DataFrame:
     """One filter from the rows of several with equal numbers of slots."""
-    return filters.groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    return filters.groupBy("slot").agg(F.bit_or("bits").alias("bits"), *also)
 
 
 def maybe_in(df: DataFrame, key: str, known: DataFrame, slots: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
 from orderflow.functions.temporal import utc_now
 from orderflow.operators import events as ev
+from orderflow.operators.id_filter import MOST_SLOTS, maybe_in
 from orderflow.session import scratch_dir, written
 from orderflow.sources.event_store import EventStore
 from orderflow.sources.messages import read_message_files
@@ -92,8 +93,8 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     ``write_events(rows, label)`` must write ``rows`` (its row count is
     observed during that write).  The parsed batch is written once, so validation runs once and the
     counts, the dead letters and the new events all read the same rows.
-    Each write attempt re-reads the event table, so a retried write never
-    stores a message twice.  An id that is stored already is never stored again.
+    Each write attempt looks ids up again without the batch's own rows, so a
+    retried write never stores a message twice.  An id that is stored already is never stored again.
     Only the micro-batches of one stream, whose labels start with ``run_prefix``,
     may replace each other's copies by better ones: where the stream cuts its
     batches then makes no difference.
@@ -105,20 +106,22 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
         prior_dead = store.dead_letters(exclude=label).select("source_file", "line_no")
         dead = feed_rejects(parsed).join(prior_dead, ["source_file", "line_no"], "left_anti")
         store.write_dead_letters(dead, label)
-        # One row per message id of the batch, materialised so its size is known
-        # before choosing how to look the ids up in the (much larger) event table.
+        # One row per message id of the batch.
         candidates = written(ev.dedup_messages(valid_messages(parsed)), f"{scratch}/candidates")
-        n_candidates = candidates.count()
+        known = store.known_ids(exclude=label)
+        # Most new ids are surely not stored; only the others are looked up in the event table.
+        suspects = written(maybe_in(candidates, "message_id", known, MOST_SLOTS), f"{scratch}/suspects")
+        n_suspects = suspects.count()
+        unknown = candidates.join(suspects.select("message_id"), "message_id", "left_anti") if n_suspects else candidates
+        start = ev.next_id_start(known, "last_id")
         writer = write_events or store.write_events
         result = {}
 
         def attempt() -> None:
-            appended = store.appended_events(exclude=label)
-            own, earlier = store.appended_events(exclude=label, run_prefix=run_prefix), store.events_before(run_prefix, exclude=label)
-            new = ev.new_or_better(candidates, earlier, own, n_candidates)
-            # A superseded appended row always has a smaller id than its
-            # replacement, so the raw rows give the same maximum as the table.
-            start = max(store.base_max_id(), ev.next_id_start(appended))
+            new = unknown
+            if n_suspects:
+                own, earlier = store.appended_events(exclude=label, run_prefix=run_prefix), store.events_before(run_prefix, exclude=label)
+                new = unknown.unionByName(ev.new_or_better(suspects, earlier, own, n_suspects))
             observed = Observation()
             rows = ev.new_event_rows(new, start, received_at).observe(observed, F.count(F.lit(1)).alias("n"))
             writer(rows, label)

@@ -30,6 +30,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+
+
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs(spark, path)
+    fs.create(p).close()
+
+
+def drop_mark(spark: SparkSession, path: str) -> None:
+    """Delete a file that :func:`set_mark` created."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, False)
+
+
 def all_versions(spark: SparkSession, root: str) -> list[int]:
     """Every version folder under ``root``, complete or not, ascending."""
     fs, p = _fs(spark, root)
