@@ -52,6 +52,11 @@ def _single_value(text: Column) -> Column:
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
+def is_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object, by the strict rules for messages."""
+    return F.try_parse_json(text).isNotNull() & text.startswith("{") & _single_value(text)
+
+
 def with_parsed_message(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``raw_message``, typed fields and ``reason`` (NULL when the line is valid).
 

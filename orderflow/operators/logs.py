@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.pii import has_cpf, mask_cpf, redact
 from orderflow.functions.temporal import ntz
+from orderflow.operators.addresses import known_addresses, mask_addresses
 from orderflow.sources import snapshots
 
 LOG_COLUMNS = ["logged_at", "service", "host", "level", "message", "customer_address"]
@@ -38,13 +39,15 @@ def pii_exposure(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"))
 
 
-def export_masked(logs: DataFrame, root: str) -> DataFrame:
+def export_masked(logs: DataFrame, root: str, known_addresses_too: bool = False) -> DataFrame:
     """Publish the masked copy of ``logs`` as the newest version of the table at ``root``.
 
     It replaces the earlier export for readers once it's complete; a failed run
     leaves that one in place.  The new version is read back and returned.
+    With ``known_addresses_too``, addresses that any row of ``logs`` has in its
+    own column are masked inside messages as well.
     """
-    masked = mask_pii(logs).select(*LOG_COLUMNS)
+    masked = mask_pii(mask_addresses(logs, known_addresses(logs)) if known_addresses_too else logs).select(*LOG_COLUMNS)
     version = snapshots.publish(masked, root)
     return logs.sparkSession.read.schema(masked.schema).parquet(snapshots.version_path(root, version))
 

@@ -236,6 +236,13 @@ def shipping_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return history.reconcile_shipments(_all_events(spark, root), _read(spark, root, "shipments"))
 
 
+def backlog_guard(spark: SparkSession, root: str) -> DataFrame:
+    """The backlog day by day, reprocessed whenever it grows unusually fast."""
+    configure(spark)
+    store = EventStore(spark, new_work_dir(spark, "order_events"), base=f"{root}/order_events.parquet")
+    return ingest.guard_backlog(_read(spark, root, "failed_lines"), store, "guard", BACKLOG_STAMP)
+
+
 def dead_letter_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Failures per day with a running total (one row per day, so the window is small)."""
     daily = (_read(spark, root, "failed_lines").groupBy(F.to_date("failed_at").alias("day"))

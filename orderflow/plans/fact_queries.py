@@ -17,6 +17,7 @@ from orderflow.operators import corrections as corr
 from orderflow.operators import lead_time as lt
 from orderflow.operators import quality as q
 from orderflow.operators import reports
+from orderflow.operators.differences import changed_rows
 from orderflow.operators.merge import classify_changes
 from orderflow.plans import fact_load
 from orderflow.session import configure, new_work_dir
@@ -164,6 +165,13 @@ def fact_load_after_corrections(spark: SparkSession, root: str) -> DataFrame:
                                          f"{root}/lead_time_fact.parquet", as_of=AS_OF, now=LOAD_STAMP)
 
 
+def correction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Published lead times that the order corrections move, with both versions of each."""
+    fields = ["ordered_at", "first_shipped_at", "lead_days"]
+    changed = changed_rows(lead_time_fact_load(spark, root), fact_load_after_corrections(spark, root), "order_id", fields)
+    return changed.withColumn("shift_days", F.col("new_lead_days") - F.col("old_lead_days"))
+
+
 def input_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking declared rules; they and the clean rows of both inputs are published as tables."""
     orders, ships = _inputs(spark, root, "shop_orders", "shipments")

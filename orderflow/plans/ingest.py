@@ -16,11 +16,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderflow.functions.cut_json import with_cut_repaired
 from orderflow.functions.messages import rejected_messages, repair_closing_brace, valid_messages, with_parsed_message
 from orderflow.functions.temporal import utc_now
 from orderflow.operators import events as ev
 from orderflow.operators.id_filter import MOST_SLOTS, maybe_in
-from orderflow.session import scratch_dir, written
+from orderflow.operators.backlog import backlog_alarms, daily_failures
+from orderflow.session import new_work_dir, scratch_dir, written
 from orderflow.sources.event_store import EventStore
 from orderflow.sources.messages import read_message_files
 
@@ -157,6 +159,41 @@ def reprocess_backlog(failed: DataFrame, store: EventStore, label: str, received
     return {"stored": store.spark.read.parquet(f"{store.root}/events/batch={label}").count()}
 
 
+def recover_cut_messages(failed: DataFrame, store: EventStore, label: str, received_at: datetime) -> DataFrame:
+    """Repair lines (failed_id, line) that were cut off anywhere, and store the messages that the event table lacks.
+
+    Returns one row per line: failed_id, repaired, and either the message's fields or the reason why it can't be saved.
+    """
+    spark = failed.sparkSession
+    parsed = written(with_parsed_message(with_cut_repaired(failed, "line", "repaired"), "repaired"), new_work_dir(spark, "recovered"))
+    candidates = ev.dedup_messages(valid_messages(parsed))
+    stored = store.events(exclude=label)
+    store.write_events(ev.new_event_rows(ev.insert_if_absent(candidates, stored), ev.next_id_start(stored), received_at), label)
+    return parsed.select("failed_id", "repaired", "message_id", "order_id", "event_type", "occurred_at", "reason")
+
+
+def guard_backlog(failed: DataFrame, store: EventStore, label: str, received_at: datetime) -> DataFrame:
+    """Judge the backlog day by day (see ``backlog_alarms``) and reprocess what waits at every alarm.
+
+    All alarms are handled in one pass: a line belongs to the first alarm on or
+    after its day, and a message id to the first alarm that has it.  Returns the
+    days with ``stored``, the number of messages that each alarm added.
+    """
+    spark = failed.sparkSession
+    days = written(backlog_alarms(daily_failures(failed)), new_work_dir(spark, "backlog-days"))
+    taken = days.where("reprocessed_on is not null").select(F.col("day").alias("_day"), F.col("reprocessed_on").alias("alarm_day"))
+    with scratch_dir(spark, "backlog") as scratch:
+        parsed = written(repaired_backlog(failed.join(taken, F.to_date("failed_at") == F.col("_day"))), f"{scratch}/parsed")
+        prior = store.backlog_rejects(exclude=label).select("failed_id")
+        store.write_backlog_rejects(rejected_messages(parsed).select("failed_id", F.col("line").alias("raw_message"), "reason").join(prior, "failed_id", "left_anti"), label)
+        stored = store.events(exclude=label)
+        first = ev.first_per_key(valid_messages(parsed), ["message_id"], ["alarm_day", "occurred_at", "raw_message"], ["order_id", "event_type"])
+        new = written(ev.insert_if_absent(first, stored), new_work_dir(spark, "backlog-stored"))
+        store.write_events(ev.new_event_rows(new, ev.next_id_start(stored), received_at), label)
+    added = new.groupBy(F.col("alarm_day").alias("day")).agg(F.count("*").alias("stored"))
+    return days.join(added, "day", "left").select("day", "failed", "usual", "excess", "alarm", F.coalesce("stored", F.lit(0)).alias("stored"), "waiting")
+
+
 def ingest_inbox(inbox: str, store: EventStore, label: str, received_at: datetime | None = None) -> dict:
     """Create the event table if it is absent, then ingest the JSON Lines files below ``inbox``.
 
