@@ -42,3 +42,25 @@ def test_rows_without_id_come_last_and_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([(None, text), (9, text)], "doc_id long, text string")
     assert {(r["doc_id"], r["n_removed"]) for r in remove_repeated_passages(docs).collect()} == {(9, 0), (None, 25)}
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_lose_repeated_words_only(spark):
+    """Made-up rows without id, or with one id for several texts; each text holds words of its own and some a common passage."""
+    common = " ".join(f"c{n}" for n in range(25))
+    rows = [(doc_id, f"{common if n % 2 else ''} " + " ".join(f"own{doc_id}-{n}-{k}" for k in range(30))) for doc_id in (None, 5, 6) for n in range(4)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    own = lambda text: [word for word in text.split() if word.startswith("own")]
+    assert sorted(own(r["kept_text"]) for r in got) == sorted(own(text) for _, text in rows)
+    holders = [r["doc_id"] for r in got if "c0" in r["kept_text"].split()]
+    assert holders == [5] and sorted(r["n_removed"] for r in got) == [0] * 7 + [25] * 5
+
+
+def test_a_common_passage_in_many_batches(spark):
+    rng = random.Random(3)
+    passage = [f"p{n}" for n in range(60)]
+    rows = []
+    for doc_id in range(5000):
+        at = rng.randrange(40)
+        rows.append((doc_id, " ".join([f"w{doc_id}-{k}" for k in range(rng.randrange(15))] + passage[at:at + rng.randrange(15, 40)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, remove_repeated_passages(docs).collect())) == expected(rows)
