@@ -9,10 +9,14 @@ memory and reach any sequence without copying.  Its columns:
 
 Documents follow each other without gaps, in ascending doc_id order within a
 file and from file to file.  Only a file's last sequence is padded.
+
+``manifest.json`` is written last.  It lists the files in the order of their
+documents; other files in the folder come from tasks that were repeated.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,7 +25,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import materialize
@@ -29,6 +33,8 @@ from orderflow.llm.tokenizing import encoder
 from orderflow.session import new_work_dir
 
 SEQUENCES_PER_BATCH = 256
+MANIFEST = "manifest.json"
+FILES = "part int, file string, n_documents long, n_tokens long, start long"
 
 
 def file_schema(length: int, dtype: str) -> pa.Schema:
@@ -105,15 +111,41 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     ``docs`` needs doc_id (an integer) and text; a null text counts as empty,
     a null doc_id comes first, and rows that repeat a doc_id follow each other
     in the order of their texts.  ``folder`` must be reachable by all
-    executors.  Returns the list of files in the order of their documents:
-    part, file, n_documents, n_tokens and start (ids in all files before).
+    executors, and is complete once it holds the manifest.  Returns the list of
+    files in the order of their documents: part, file, n_documents, n_tokens and
+    start (ids in all files before).
     """
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = materialize(ordered.mapInArrow(_write(folder, tokenizer, end_id, length), "part int, file string, n_documents long, n_tokens long"), "token-files")
     # One small row per file: the running total needs no distributed window.
     listed = files.orderBy("part").collect()
     starts = accumulate((row["n_tokens"] for row in listed), initial=0)
-    return files.sparkSession.createDataFrame([(*row, start) for row, start in zip(listed, starts)], "part int, file string, n_documents long, n_tokens long, start long")
+    rows = [{**row.asDict(), "start": start} for row, start in zip(listed, starts)]
+    store, root = pa.fs.FileSystem.from_uri(folder)
+    store.create_dir(root)
+    with store.open_output_stream(f"{root}/{MANIFEST}") as out:
+        out.write(json.dumps({"tokenizer": tokenizer.rsplit("/", 1)[-1], "end_id": end_id, "length": length, "files": rows}, indent=1).encode())
+    return files.sparkSession.createDataFrame(rows, FILES)
+
+
+def open_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the token files of a finished folder, as :func:`write_token_files` returned them."""
+    return spark.createDataFrame(read_manifest(folder)["files"], FILES)
+
+
+def read_manifest(folder: str) -> dict:
+    """The tokenizer's name, the end id, the sequence length and the files of a finished folder, in order."""
+    store, root = pa.fs.FileSystem.from_uri(folder)
+    with store.open_input_stream(f"{root}/{MANIFEST}") as source:
+        return json.loads(source.read())
+
+
+def read_folder(folder: str) -> Iterator[tuple[int | None, np.ndarray]]:
+    """All documents of a finished folder, in order, as (doc_id, ids)."""
+    store, root = pa.fs.FileSystem.from_uri(folder)
+    for file in read_manifest(folder)["files"]:
+        with store.open_input_stream(f"{root}/{file['file']}") as source:
+            yield from read_documents(source)
 
 
 def read_documents(source) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -144,15 +176,15 @@ def _digest(folder: str):
                     for doc_id, ids in read_documents(source):
                         rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                         start += len(ids)
-                names = ("doc_id", "start", "n_tokens", "ids_crc32")
-                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+                path = pa.array([f"{folder}/{file}"] * len(rows), pa.string())
+                yield pa.RecordBatch.from_arrays([*(pa.array(column, pa.int64()) for column in zip(*rows)), path], ["doc_id", "start", "n_tokens", "ids_crc32", "file"])
     return run
 
 
 def describe_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """Read token files back: each document's doc_id, start, n_tokens and the CRC-32 of its ids as 32-bit integers."""
+    """Read token files back: each document's doc_id, start, n_tokens, the CRC-32 of its ids as 32-bit integers, and its file."""
     spread = files.repartition(max(1, files.count()))
-    return spread.mapInArrow(_digest(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread.mapInArrow(_digest(folder), "doc_id long, start long, n_tokens long, ids_crc32 long, file string")
 
 
 def encode_corpus(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = 2048, folder: str | None = None) -> DataFrame:

@@ -14,4 +14,4 @@ def test_stages_keep_the_documents_columns_and_take_effect(spark, data_root):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] <= sizes[4] == sizes[5]
-    assert docs.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert docs.columns == ["doc_id", "start", "n_tokens", "ids_crc32", "file"]

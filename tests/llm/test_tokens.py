@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderflow.llm.token_counts import count_tokens, open_cache
-from orderflow.llm.token_files import encode_corpus, read_documents
+from orderflow.llm.token_files import describe_token_files, encode_corpus, open_token_files, read_documents, read_folder
 from orderflow.llm.tokenizing import TextEncoder
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
@@ -52,7 +52,8 @@ def test_files_hold_every_document_once_and_in_order(spark, texts, tmp_path):
     rows = [(doc_id, text) for doc_id, text in zip(rng.sample(range(10**6), 300), [None, *texts[-299:]])]
     docs = spark.createDataFrame([(*row, 7) for row in rows], "doc_id long, text string, start int")
     folder = (tmp_path / "tokens").as_uri()
-    got = sorted(map(tuple, encode_corpus(docs, path(NAMES[0]), end_id=2, length=64, folder=folder).collect()))
+    described = encode_corpus(docs, path(NAMES[0]), end_id=2, length=64, folder=folder).collect()
+    got = sorted(tuple(r)[:4] for r in described)
     want, start = [], 0
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         ids = [*own(text or ""), 2]
@@ -60,6 +61,11 @@ def test_files_hold_every_document_once_and_in_order(spark, texts, tmp_path):
         start += len(ids)
     assert got == want
 
+    (tmp_path / "tokens" / "left-by-a-lost-task.arrows").write_bytes(b"half a file")  # made up: the manifest doesn't name it
+    assert [(doc_id, ids.tolist()) for doc_id, ids in read_folder(folder)] == [(doc_id, [*own(text or ""), 2]) for doc_id, text in sorted(rows, key=lambda row: row[0])]
+    assert sorted(map(tuple, describe_token_files(open_token_files(spark, folder), folder).collect())) == sorted(map(tuple, described))
+
+    (tmp_path / "tokens" / "left-by-a-lost-task.arrows").unlink()
     file = max((tmp_path / "tokens").glob("*.arrows"), key=lambda f: f.stat().st_size)
     with pa.memory_map(str(file)) as source:
         first = next(iter(pa.ipc.open_stream(source)))
