@@ -343,6 +343,17 @@ GROUP BY order_id, corrected_at, field HAVING count(DISTINCT v) > 1
 
 LEAD_TIMES_AFTER_CORRECTIONS_SQL = _LEAD_TIMES_TEMPLATE.format(orders=f"({_CORRECTED_ORDERS_SQL})")
 
+FACT_LOAD_AFTER_CORRECTIONS_SQL = _LOAD_TEMPLATE.format(source=LEAD_TIMES_AFTER_CORRECTIONS_SQL)
+
+CORRECTION_IMPACT_SQL = f"""
+SELECT coalesce(a.order_id, b.order_id) AS order_id, a.ordered_at AS old_ordered_at, b.ordered_at AS new_ordered_at,
+  a.first_shipped_at AS old_first_shipped_at, b.first_shipped_at AS new_first_shipped_at,
+  a.lead_days AS old_lead_days, b.lead_days AS new_lead_days, b.lead_days - a.lead_days AS shift_days
+FROM ({LEAD_TIME_FACT_LOAD_SQL}) a FULL JOIN ({FACT_LOAD_AFTER_CORRECTIONS_SQL}) b ON a.order_id = b.order_id
+WHERE a.order_id IS NULL OR b.order_id IS NULL OR a.ordered_at IS DISTINCT FROM b.ordered_at
+  OR a.first_shipped_at IS DISTINCT FROM b.first_shipped_at OR a.lead_days IS DISTINCT FROM b.lead_days
+"""
+
 INPUT_QUARANTINE_SQL = """
 WITH r AS (
   SELECT 'shop_orders' AS t, order_id AS id, 'null_field' AS reason FROM shop_orders

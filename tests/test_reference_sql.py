@@ -25,6 +25,8 @@ CASES = [
     ("apply_order_corrections", fq.apply_order_corrections, fq.APPLY_ORDER_CORRECTIONS_SQL, None),
     ("correction_ties", fq.correction_ties, fq.CORRECTION_TIES_SQL, None),
     ("lead_times_after_corrections", fq.lead_times_after_corrections, fq.LEAD_TIMES_AFTER_CORRECTIONS_SQL, None),
+    ("fact_load_after_corrections", fq.fact_load_after_corrections, fq.FACT_LOAD_AFTER_CORRECTIONS_SQL, None),
+    ("correction_impact", fq.correction_impact, fq.CORRECTION_IMPACT_SQL, None),
     ("input_quarantine", fq.input_quarantine, fq.INPUT_QUARANTINE_SQL, None),
     ("order_null_violations", fq.order_null_violations, fq.ORDER_NULL_VIOLATIONS_SQL, None),
     ("width_violations", fq.width_violations, fq.WIDTH_VIOLATIONS_SQL, None),
