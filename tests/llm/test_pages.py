@@ -1,10 +1,11 @@
 """Boilerplate lines and main texts of made-up web pages."""
 
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from orderflow.llm.html_content import extract_main_text
+from orderflow.llm.html_content import align, extract_main_text, parse
 from orderflow.llm.line_dedup import drop_boilerplate_lines, host_of, html_lines
 
 
@@ -68,3 +69,61 @@ def test_notice_longer_than_the_articles_is_template(spark):
     rows = [(n, f"https://legal.example/{n}", f"<body><div>Every page says this.</div><div><p>{story(n)}</p></div><div>{notice}</div></body>") for n in range(30)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {n: story(n) for n in range(30)}
+
+
+def extracted(spark, rows, **settings):
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), **settings).collect()
+    return {r["page_id"]: r["text"] for r in got}
+
+
+def test_two_templates_of_one_host(spark):
+    """Made-up pages without telling names; only comparing pages of one template shows what is template."""
+    story = lambda n: f"Story {n} is told here."
+    one = lambda n: f"<body><div>Front page</div><div><p>{story(n)}</p></div><div>Printed on paper.</div></body>"
+    two = lambda n: f"<body><table><tr><td>Choose a topic</td><td><div><p>{story(n)}</p></div></td></tr></table><div>Call us at noon.</div></body>"
+    rows = [(n, f"https://two.example/{n}", (one if n % 3 else two)(n)) for n in range(45)]
+    assert extracted(spark, rows) == {n: story(n) for n in range(45)}
+    assert "Front page" in extracted(spark, rows, min_articles=1000)[1]  # without induction, the template stays
+
+
+def test_small_hosts_have_templates(spark):
+    rows = [(n, "https://small.example/", f"<body><div>Our motto</div><div><p>Tale {n}</p></div></body>") for n in range(4)]
+    assert extracted(spark, rows) == {n: f"Tale {n}" for n in range(4)}
+
+
+def test_articles_inside_forms_and_widgets(spark):
+    """Made-up pages: one kind wraps everything in a form, one puts articles into widgets, one has a search form beside the article."""
+    story = lambda n: f"Story {n} is longer than any search box."
+    kinds = [lambda n: f"<body><form><div>Menu bar</div><div><p>{story(n)}</p></div></form></body>",
+             lambda n: f"<body><section class='elementor-widget-container'><p>{story(n)}</p></section></body>",
+             lambda n: f"<body><form>Find {n}</form><p>{story(n)}</p></body>"]
+    rows = [(n, f"https://kind{n % 3}.example/{n}", kinds[n % 3](n)) for n in range(36)]
+    assert extracted(spark, rows) == {n: story(n) for n in range(36)}
+
+
+def test_deep_and_long_pages(spark):
+    deep = lambda n: "<div>" * 5000 + f"deep {n}" + "</div>" * 5000
+    table = lambda n: "<table>" + "".join(f"<tr><td>{n} {k}</td>{'<td><p>more</p></td>' * (k * n % 3)}</tr>" for k in range(10_000)) + "</table>"
+    rows = [(n, "https://deep.example/", deep(n)) for n in range(4)] + [(10 + n, "https://long.example/", table(n)) for n in range(4)]
+    got = extracted(spark, rows)
+    assert [got[n] for n in range(4)] == [f"deep {n}" for n in range(4)]
+    assert all(got[10 + n].startswith(f"{n} 0") and f"{n} 9999" in got[10 + n] for n in range(4))
+
+
+def test_alignment_is_as_large_as_the_best_of_all():
+    """Random trees against the textbook recursion."""
+    def best(x, y):
+        if x.tag != y.tag:
+            return 0
+        table = [[0] * (len(y.children) + 1) for _ in range(len(x.children) + 1)]
+        for i, a in enumerate(x.children, 1):
+            for j, b in enumerate(y.children, 1):
+                table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + best(a, b))
+        return 1 + table[-1][-1]
+
+    rng = random.Random(4)
+    tree = lambda depth: "".join(f"<{tag}>{tree(depth - 1) if depth else 'x'}</{tag}>" for tag in rng.choices(["div", "section", "ul"], k=rng.randrange(5)))
+    for _ in range(200):
+        one, other = parse(tree(2)), parse(tree(2))
+        pairs = align(one, other)
+        assert len(pairs) == best(one, other) and len({id(a) for a, _ in pairs}) == len({id(b) for _, b in pairs}) == len(pairs)
