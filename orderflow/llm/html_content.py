@@ -305,8 +305,8 @@ def extract_main_text(pages: DataFrame, template_share: float = 0.8, min_pages:
     named = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), host_of(url).alias("host"), html.alias("html"), layout_of(html).alias("layout"))
     # Tables per template are written first: Spark splits a large one's pages over tasks only in a join of plain shuffles.
     layouts = _templates(named, min_pages)
-    first = layouts.where("layout = to").select("host", "layout", "page_id", "template")
-    references = named.join(first, ["host", "layout", "page_id"]).groupBy("template").agg(F.min("html").alias("reference"))
+    first = layouts.where("layout = to").select("host", "page_id", "template")
+    references = named.join(first, ["host", "page_id"]).groupBy("template").agg(F.min("html").alias("reference"))
     references = materialize(layouts.select("host", "layout", "template").join(references, "template"), "reference-pages")
     aligned = materialize(named.join(references, ["host", "layout"], "left").select("page_id", "url", "template", "html", "reference").mapInArrow(
         _align, "page_id long, url string, template long, blocks array<struct<slot int, text string, unsure boolean>>"), "page-blocks")
