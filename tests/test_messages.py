@@ -203,3 +203,21 @@ def test_feed_matches_strict_python_reading(spark, data_root, folder):
         assert r["reason"] == reason, r["line"]
         if fields:
             assert (r["message_id"], r["order_id"], r["event_type"], r["occurred_at"]) == fields
+
+
+def test_batches_without_repeated_ids_are_read_without_a_shuffle(spark, tmp_path):
+    body = '{{"messageId":"m-{m}","orderId":1,"eventType":"X","occurredAt":"2025-01-0{d}T00:00:00Z"}}'
+    store = EventStore(spark, str(tmp_path / "store"))
+
+    def take(label, *messages, run=None):
+        lines = [body.format(m=m, d=d) for m, d in messages]
+        ingest.ingest_batch(lines_df(spark, lines, source=f"inbox/{label}.jsonl"), store, label, ARRIVED, run_prefix=run)
+
+    take("a", (1, 5), (2, 5), (1, 4))
+    take("b", (2, 1), (3, 5))
+    assert "Exchange" not in store.events()._jdf.queryExecution().executedPlan().toString()
+    take("s-1", (1, 1), (4, 5), run="s-")
+    take("s-2", (3, 1), (4, 2), run="s-")
+    take("c", (4, 1), (5, 5))
+    got = {r["message_id"]: r["occurred_at"].day for r in store.events().collect()}
+    assert got == {"m-1": 4, "m-2": 5, "m-3": 5, "m-4": 2, "m-5": 5} and store.events().count() == 5
