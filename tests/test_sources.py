@@ -136,3 +136,10 @@ def test_publish_many_writes_each_version_complete(spark, tmp_path):
     assert version(11) == []
     assert version(12) == [(1, "d")]
     assert sorted(tuple(r) for r in snapshots.read_latest(spark, root, rows.drop("ver").schema).collect()) == [(1, "d")]
+
+
+def test_intermediate_tables_are_compressed_with_zstd(spark, tmp_path):
+    from orderflow.session import written
+
+    rows = written(spark.range(5), str(tmp_path / "t"))
+    assert rows.count() == 5 and all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
