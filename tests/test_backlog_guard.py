@@ -78,3 +78,10 @@ def test_only_suspected_ids_are_looked_up_in_the_event_table(spark, data_root, t
     assert not asked and store.events().count() > first
     assert ingest.ingest_batch(lines, store, "c", eq.BATCH_STAMP)["stored"] == 0 and asked
     assert store.events().select("event_id").distinct().count() == store.events().count() == store.events().select("message_id").distinct().count()
+
+
+def test_reprocessed_messages_are_read_without_a_shuffle(spark, data_root, tmp_path):
+    failed = spark.read.parquet(f"{data_root}/sf0.001/failed_lines.parquet")
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert ingest.reprocess_backlog(failed, store, "backlog", eq.BACKLOG_STAMP)["stored"] == store.events().count() > 0
+    assert "Exchange" not in store.events()._jdf.queryExecution().executedPlan().toString()
