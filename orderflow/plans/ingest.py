@@ -89,7 +89,7 @@ def feed_rejects(parsed: DataFrame) -> DataFrame:
 def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: datetime,
                  write_events: Callable[[DataFrame, str], None] | None = None,
                  retry_delays=RETRY_DELAYS, transient: Callable[[BaseException], bool] = is_transient,
-                 run_prefix: str | None = None) -> dict:
+                 run_prefix: str | None = None, repeated_lines: bool = True) -> dict:
     """Ingest one batch of feed lines; returns bounded counts for monitoring.
 
     ``write_events(rows, label)`` must write ``rows`` (its row count is
@@ -100,9 +100,10 @@ def ingest_batch(lines: DataFrame, store: EventStore, label: str, received_at: d
     Only the micro-batches of one stream, whose labels start with ``run_prefix``,
     may replace each other's copies by better ones: where the stream cuts its
     batches then makes no difference.
+    ``repeated_lines=False`` tells that no line occurs twice, which saves a shuffle.
     """
     with scratch_dir(lines.sparkSession, "ingest") as scratch:
-        parsed = parse_lines(lines)
+        parsed = parse_lines(lines) if repeated_lines else with_parsed_message(lines)
         # The line as read only matters for dead letters; valid messages have their text in raw_message.
         parsed = written(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{scratch}/parsed")
         prior_dead = store.dead_letters(exclude=label).select("source_file", "line_no")
@@ -204,4 +205,4 @@ def ingest_inbox(inbox: str, store: EventStore, label: str, received_at: datetim
     ``received_at`` is the current UTC time by default.
     """
     store.create_if_absent()
-    return ingest_batch(read_message_files(store.spark, inbox), store, label, received_at or utc_now())
+    return ingest_batch(read_message_files(store.spark, inbox), store, label, received_at or utc_now(), repeated_lines=False)

@@ -143,3 +143,18 @@ def test_intermediate_tables_are_compressed_with_zstd(spark, tmp_path):
 
     rows = written(spark.range(5), str(tmp_path / "t"))
     assert rows.count() == 5 and all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
+
+
+def test_numbered_inbox_lines_are_not_searched_for_copies(spark, tmp_path, monkeypatch):
+    from test_messages import SIX
+
+    from orderflow.operators import events
+    from orderflow.plans.ingest import ingest_inbox
+    from orderflow.sources.event_store import EventStore
+
+    configure(spark)
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.jsonl").write_text("\n".join(SIX) + "\n")
+    asked = []
+    monkeypatch.setattr(events, "distinct_lines", lambda lines: asked.append(1) or lines.distinct())
+    assert ingest_inbox(str(tmp_path / "inbox"), EventStore(spark, str(tmp_path / "store")), "b1")["stored"] == 6 and not asked
