@@ -25,6 +25,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, _CHUNK, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
-            out.write_table(pa.Table.from_batches(rows).cast(_CHUNK))
+            out.write_table(pa.Table.from_batches(rows).cast(_CHUNK).combine_chunks())  # compressed as a whole
         return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["data"])
 
     held, size = [], 0
@@ -68,12 +69,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tokens(data: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """A chunk's texts, the hashes of all their words and ends in a row, and the number of them in each text."""
     table = pa.ipc.open_stream(data).read_all()
-    texts = [(text.as_py() or "").encode("utf-8", "surrogatepass").lower().split() for text in table["text"]]
+    texts = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in table["text"].to_pylist()]
     sizes = np.fromiter((len(words) + 1 for words in texts), np.int64, len(texts))
     hashes = np.full(int(sizes.sum()), END)
     is_word = np.ones(len(hashes), bool)
     is_word[np.cumsum(sizes) - 1] = False
-    hashes[is_word] = np.fromiter((_words[word] for words in texts for word in words), np.uint64, int(is_word.sum()))
+    hashes[is_word] = np.fromiter(map(_words.__getitem__, chain.from_iterable(texts)), np.uint64, int(is_word.sum()))
     return table, hashes, sizes
 
 
@@ -112,19 +113,18 @@ def sequences(hashes: np.ndarray, sizes: np.ndarray, learn: np.ndarray, parts: i
     before[firsts] = second[firsts] = START
     later = firsts[sizes > 1] + 1
     second[later] = START
-    middle, first = (before >> np.uint64(40)).astype(np.uint32), (second >> np.uint64(40)).astype(np.uint32)
-    part = ((hashes ^ np.where(np.isin(hashes, spread), before >> np.uint64(17), np.uint64(0))) % np.uint64(parts)).astype(np.int32)
-    order = np.lexsort((first, middle, hashes, part))
-    steps = [np.r_[len(order) > 0, values[order[1:]] != values[order[:-1]]] for values in (part, hashes, middle, first)]
-    new_word = steps[0] | steps[1]
-    new_pair = new_word | steps[2]
-    new = new_pair | steps[3]
-    number = lambda starts: np.cumsum(starts)[np.argsort(order)] - 1
-    counted = lambda above, below: np.diff(np.r_[np.flatnonzero(above[below]), below.sum()])
-    at = np.cumsum(new) - 1
-    learnt = np.bincount(at, weights=np.repeat(learn, sizes)[order], minlength=int(new.sum())).astype(np.int64)
-    return Sequences(part[order][new_word], hashes[order][new_word], middle[order][new_pair], counted(new_word, new_pair), first[order][new],
-                     counted(new_pair, new), learnt, number(new_word), number(new_pair), number(new))
+    middle, first = before >> np.uint64(40), second >> np.uint64(40)
+    # Each level is put in order by one sort of whole numbers: the place of what comes above it, then its own bits.
+    below = lambda above, bits, own: np.unique(above.astype(np.uint64) << np.uint64(bits) | own, return_inverse=True)
+    hash_of, word = np.unique(hashes, return_inverse=True)
+    part = (hashes ^ np.where(np.isin(hash_of, spread)[word], before >> np.uint64(17), np.uint64(0))) % np.uint64(parts)
+    words, word_at = below(part, 32, word.astype(np.uint64))
+    pairs, pair_at = below(word_at, 24, middle)
+    firsts, at = below(pair_at, 24, first)
+    under = lambda keys: np.bincount((keys >> np.uint64(24)).astype(np.int64))
+    learnt = np.bincount(at, weights=np.repeat(learn, sizes)).astype(np.int64)
+    return Sequences(words >> np.uint64(32), hash_of[words & np.uint64(2**32 - 1)], pairs & np.uint64(2**24 - 1), under(pairs),
+                     firsts & np.uint64(2**24 - 1), under(firsts), learnt, word_at, pair_at, at)
 
 
 class Pointers:
@@ -173,7 +173,7 @@ def _steps(value: np.ndarray) -> np.ndarray:
 class Trie:
     """Words, the words before each, and the words before these, with what the model's sums need of their counts.
 
-    ``spread`` maps words that other tasks share to their count in all tasks; ids of words are their hashes' low 48 bits.
+    ``spread`` maps words that other tasks share to their count in all tasks; ids of words are their hashes' high 48 bits.
     """
 
     def __init__(self, words: np.ndarray, pairs: np.ndarray, firsts: np.ndarray, learnt: np.ndarray, total: int, spread: dict[int, int]):
@@ -219,7 +219,8 @@ class Trie:
                 out[known] = values[at[known]]
             return out
 
-        word = search(self.words, np.zeros(len(words), np.int64), np.full(len(words), len(self.words)), words)
+        word = np.searchsorted(self.words, words)
+        word[np.r_[self.words, np.uint64(2**64 - 1)][word] != words] = -1
         pair = below(self.pair_start, self.pairs, word[word_of_pair], pairs)
         at = below(self.first_start, self.firsts, pair[pair_of_first], firsts)
         counts = np.zeros(len(words), np.int64)
@@ -230,19 +231,24 @@ class Trie:
         return counts, context, value
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(array.tobytes() for array in arrays))
+def _packed(*arrays: tuple[np.ndarray, int]) -> bytes:
+    """The low bytes of each array's numbers, as many as given: all first bytes, then all second ones, which compresses better."""
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(
+        values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].T.tobytes() for values, size in arrays))
 
 
-def _low_bytes(values: np.ndarray, size: int) -> np.ndarray:
-    """The low ``size`` bytes of each number."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :size])
+def _unpacked(data: bytes, place: int, *arrays: tuple[type, int, int]) -> Iterator[np.ndarray]:
+    """The arrays, given by type, bytes of a number and length, that stand in ``data`` from ``place`` on."""
+    for kind, size, n in arrays:
+        whole = np.zeros((n, np.dtype(kind).itemsize), np.uint8)
+        whole[:, :size] = np.frombuffer(data, np.uint8, n * size, place).reshape(size, n).T
+        place += n * size
+        yield whole.view(kind)[:, 0]
 
 
-def _from_low_bytes(data: np.ndarray, size: int) -> np.ndarray:
-    whole = np.zeros((len(data) // size, 8), np.uint8)
-    whole[:, :size] = data.reshape(-1, size)
-    return whole.view(np.uint64)[:, 0]
+def _gaps(ids: np.ndarray) -> np.ndarray:
+    """Differences between neighbours; their running sum, cut to the ids' bits, gives the ids again."""
+    return np.diff(ids, prepend=np.uint64(0))
 
 
 _ANSWER = "chunk long, part int, data binary"
@@ -255,8 +261,9 @@ def _ask(parts: int, spread: np.ndarray):
             for chunk, data in zip(batch["chunk"].to_pylist(), batch["data"]):
                 table, hashes, sizes = _tokens(data.as_buffer())
                 found = sequences(hashes, sizes, table["learn"].to_numpy(), parts, spread)
-                rows = [(chunk, part, _packed(np.array([w.stop - w.start, p.stop - p.start, f.stop - f.start]), found.pairs_of_word[w].astype(np.uint32), found.firsts_of_pair[p].astype(np.uint32),
-                                              found.learnt[f].astype(np.uint32), _low_bytes(found.words[w], 6), _low_bytes(found.pairs[p], 3), _low_bytes(found.firsts[f], 3)))
+                rows = [(chunk, part, np.array([w.stop - w.start, p.stop - p.start, f.stop - f.start]).tobytes() + _packed(
+                            (found.pairs_of_word[w], 4), (found.firsts_of_pair[p], 4), (found.learnt[f], 4),
+                            (_gaps(found.words[w] >> np.uint64(16)), 6), (_gaps(found.pairs[p]), 3), (found.firsts[f], 3)))
                         for part, w, p, f in found.of_tasks()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["chunk", "part", "data"])
     return run
@@ -268,18 +275,19 @@ def _answer(total: int, spread: dict[int, int]):
         keys, sizes, columns = [], [], [[] for _ in range(6)]
         for batch in batches:
             for chunk, part, data in zip(batch["chunk"].to_pylist(), batch["part"].to_pylist(), batch["data"]):
-                data, place = zstandard.decompress(data.as_buffer()), 24
-                words, pairs, firsts = np.frombuffer(data, np.int64, 3).tolist()
-                for column, (kind, n) in zip(columns, ((np.uint32, words), (np.uint32, pairs), (np.uint32, firsts), (np.uint8, 6 * words), (np.uint8, 3 * pairs), (np.uint8, 3 * firsts))):
-                    column.append(np.frombuffer(data, kind, n, place))
-                    place += column[-1].nbytes
+                words, pairs, firsts = np.frombuffer(data.as_buffer(), np.int64, 3).tolist()
+                found = [*_unpacked(zstandard.decompress(data.as_buffer()[24:]), 0, (np.uint32, 4, words), (np.uint32, 4, pairs), (np.uint32, 4, firsts),
+                                    (np.uint64, 6, words), (np.uint32, 3, pairs), (np.uint32, 3, firsts))]
+                found[3] = np.cumsum(found[3]) & np.uint64(2**48 - 1)
+                found[4] = np.cumsum(found[4], dtype=np.uint32) & np.uint32(2**24 - 1)
+                for column, values in zip(columns, found):
+                    column.append(values)
                 keys.append((chunk, part))
                 sizes.append((words, pairs, firsts))
         if not keys:
             return
-        pairs_of_word, firsts_of_pair, learnt, *ids = map(np.concatenate, columns)
+        pairs_of_word, firsts_of_pair, learnt, words, pairs, thirds = map(np.concatenate, columns)
         del columns
-        words, pairs, thirds = (_from_low_bytes(data, size) for data, size in zip(ids, (6, 3, 3)))
         word_of_pair, pair_of_first = np.repeat(np.arange(len(words)), pairs_of_word), np.repeat(np.arange(len(pairs)), firsts_of_pair)
         known = learnt > 0
         of = pair_of_first[known]
@@ -288,7 +296,7 @@ def _answer(total: int, spread: dict[int, int]):
         ends = np.cumsum(np.array(sizes), axis=0)
         for (chunk, part), (w, p, f), (nw, np_, nf) in zip(keys, ends.tolist(), sizes):
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([part], pa.int32()),
-                                              pa.array([_packed(counts[w - nw:w], contexts[p - np_:p], values[f - nf:f])], pa.binary())], ["chunk", "part", "data"])
+                                              pa.array([_packed((counts[w - nw:w], 8), (contexts[p - np_:p], 2), (values[f - nf:f], 2))], pa.binary())], ["chunk", "part", "data"])
     return run
 
 
@@ -299,10 +307,8 @@ def _add_up(parts: int, spread: np.ndarray, total: int, learnt_tokens: int, star
         found = sequences(hashes, sizes, table["learn"].to_numpy(), parts, spread)
         counts, contexts, values = np.zeros(len(found.words), np.int64), np.zeros(len(found.pairs), np.uint16), np.zeros(len(found.firsts), np.uint16)
         for data, (_, w, p, f) in zip(rows[1:], found.of_tasks(), strict=True):
-            data, place = zstandard.decompress(data), 0
-            for out, at in ((counts, w), (contexts, p), (values, f)):
-                out[at] = np.frombuffer(data, out.dtype, at.stop - at.start, place)
-                place += out[at].nbytes
+            lengths = [at.stop - at.start for at in (w, p, f)]
+            counts[w], contexts[p], values[f] = _unpacked(zstandard.decompress(data), 0, *zip((np.int64, np.uint16, np.uint16), (8, 2, 2), lengths))
         unpacked = lambda steps: steps / STEPS + LOWEST
         count, starts = counts[found.word_at], np.cumsum(sizes) - sizes
         context = np.r_[start_context, unpacked(contexts)[found.pair_at][:-1]]
@@ -357,7 +363,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                                                        F.collect_list(F.when(F.col("n") > SPREAD_TOKENS, F.struct("word", "n")))).first()
     tokens, texts_learnt = tokens or 0, texts_learnt or 0
     names = np.array([row["word"] % 2**64 for row in frequent], np.uint64)
-    spread = {row["word"] % 2**48: row["n"] for row in frequent}
+    spread = {row["word"] % 2**64 >> 16: row["n"] for row in frequent}
     total, parts = tokens + words + 1, tokens // TASK_TOKENS + 1
     asked = chunks.mapInArrow(_ask(parts, names), _ANSWER).repartition(parts, "part")
     answers = asked.mapInArrow(_answer(total, spread), _ANSWER)

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,15 @@ def test_learning_nothing_and_no_rows(spark):
     assert [(row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows] == [(3, 0, 0), (1, 0, 0)]
     assert [row["base_score"] for row in rows] == [0, 0]
     assert score_texts(docs.where("doc_id > 9"), F.lit(True)).collect() == []
+
+
+def test_what_is_sent_between_tasks_is_compact():
+    """A chunk's texts are compressed together, and a task's question takes little more than the bits that tell words apart."""
+    rng = random.Random(5)
+    words = [f"{rng.getrandbits(30):x}" for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(2000)]  # made up
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2000), "learn": [True] * 2000, "text": texts})
+    (chunk,) = ngram_scores._pack(iter([batch]))
+    (asked,) = ngram_scores._ask(1, np.array([], np.uint64))(iter([chunk.add_column(0, "chunk", pa.array([7]))]))
+    assert len(chunk["data"][0].as_py()) < 250_000
+    assert len(asked["data"][0].as_py()) < 495_000
